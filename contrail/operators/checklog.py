@@ -31,28 +31,46 @@ def _failed_error(prefix: str = "") -> F.Column:
     return ~F.col(f"{prefix}passed") & (F.col(f"{prefix}severity") == F.lit("ERROR"))
 
 
-def latest_check_rows(log: DataFrame) -> DataFrame:
-    """One row per ``(run_id, check_name)``: the values of its latest row, plus
-    ``first_checked_at``/``last_checked_at`` over its rows and ``ever_failed``
-    (some row failed with severity ERROR). Aggregated, so retries of one check
-    combine map-side."""
+def check_state(log: DataFrame) -> DataFrame:
+    """Raw log rows in the shape of ``latest_check_rows``, one per row."""
     log = normalize_log(log)
+    return log.select(
+        "run_id",
+        "check_name",
+        *LOG_VALUE_COLUMNS,
+        F.col("checked_at").alias("first_checked_at"),
+        F.col("checked_at").alias("last_checked_at"),
+        _failed_error().alias("ever_failed"),
+    )
+
+
+def combine_check_state(state: DataFrame) -> DataFrame:
+    """Merge rows of the ``latest_check_rows`` shape by ``(run_id, check_name)``.
+    Associative, so a stream can fold new log rows into stored state."""
     order = F.struct(
         "checked_at", "passed", "severity", "check_value", "threshold", "details", "pipeline_stage"
     )
     latest = F.max_by(F.struct(*LOG_VALUE_COLUMNS), order)
     return (
-        log.groupBy("run_id", "check_name")
+        state.groupBy("run_id", "check_name")
         .agg(
             latest.alias("v"),
-            F.min("checked_at").alias("first_checked_at"),
-            F.max("checked_at").alias("last_checked_at"),
-            F.max(_failed_error()).alias("ever_failed"),
+            F.min("first_checked_at").alias("first_checked_at"),
+            F.max("last_checked_at").alias("last_checked_at"),
+            F.max("ever_failed").alias("ever_failed"),
         )
         .select("run_id", "check_name", "v.*", "first_checked_at", "last_checked_at", "ever_failed")
     )
 
 
+def latest_check_rows(log: DataFrame) -> DataFrame:
+    """One row per ``(run_id, check_name)``: the values of its latest row, plus
+    ``first_checked_at``/``last_checked_at`` over its rows and ``ever_failed``
+    (some row failed with severity ERROR). Aggregated, so retries of one check
+    combine map-side."""
+    return combine_check_state(check_state(log))
+
+
 def latest_runs(log: DataFrame) -> DataFrame:
     """Per stage, the run whose rows have the greatest ``checked_at`` (ties: the
     greatest run id). One row per stage."""

@@ -53,6 +53,7 @@ def read_landed_csv(
             .option("multiLine", multi_line)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("escape", "\"")
             .option("mode", "PERMISSIVE")
             .csv(paths)
             .withColumn("source_file", F.col("_metadata.file_path"))

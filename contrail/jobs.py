@@ -26,7 +26,7 @@ from contrail.operators.cleaning import rejected_flights as _rejected
 from contrail.operators.cleaning import silver_flights
 from contrail.operators.gold import gold_daily, gold_hourly, route_day_facts
 from contrail.plans.stages import FlightJob
-from contrail.sources.feed import bronze_projection, feed_lines, logical_run_time, manifest
+from contrail.sources.feed import bronze_projection, feed_lines, logical_run_time, manifest, spread
 from contrail.sources.tables import PathTables
 
 PARAMS = FlightParams()
@@ -72,7 +72,7 @@ def layers(spark: SparkSession, folder: str) -> Layers:
     now = logical_run_time(spark, files)
     lines = read_table(spark, folder, "departure_rows")
     bronze = bronze_projection(feed_lines(lines, files), now)
-    return Layers(now, files, bronze, silver_flights(bronze, now, PARAMS))
+    return Layers(now, files, bronze, silver_flights(spread(bronze), now, PARAMS))
 
 
 def _job(spark: SparkSession, label: str) -> FlightJob:

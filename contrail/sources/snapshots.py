@@ -18,6 +18,9 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        # Appending no rows creates the versions log if it is missing and leaves an
+        # existing one as it is.
+        self._commit_rows([])
 
     def _path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v={version:010d}"
@@ -28,30 +31,38 @@ class SnapshotStore:
         except AnalysisException:
             return None
 
-    def committed(self, table: str, before: int | None = None) -> int | None:
-        """The greatest committed batch that wrote ``table`` (below ``before``)."""
+    def committed_all(self, before: int | None = None) -> dict[str, int]:
+        """Per table, the greatest committed batch (below ``before``). One small
+        aggregation over the versions log."""
         v = self._versions()
         if v is None:
-            return None
-        v = v.filter(F.col("table") == table)
+            return {}
         if before is not None:
             v = v.filter(F.col("version") < before)
-        row = v.agg(F.max("version").alias("m")).first()
-        return None if row is None or row["m"] is None else int(row["m"])
+        rows = v.groupBy("table").agg(F.max("version").alias("m")).collect()
+        return {r["table"]: int(r["m"]) for r in rows}
 
-    def read(self, table: str, before: int | None = None) -> DataFrame | None:
-        version = self.committed(table, before)
+    def committed(self, table: str, before: int | None = None) -> int | None:
+        """The greatest committed batch that wrote ``table`` (below ``before``)."""
+        return self.committed_all(before).get(table)
+
+    def load(self, table: str, version: int | None) -> DataFrame | None:
         if version is None:
             return None
         return self.spark.read.format(self.fmt).load(self._path(table, version))
 
+    def read(self, table: str, before: int | None = None) -> DataFrame | None:
+        return self.load(table, self.committed(table, before))
+
     def write(self, df: DataFrame, table: str, version: int) -> DataFrame:
         """Write a snapshot and return it read back (lineage cut at the write)."""
         path = self._path(table, version)
         df.write.format(self.fmt).mode("overwrite").save(path)
         return self.spark.read.format(self.fmt).load(path)
 
-    def commit(self, tables: list[str], version: int) -> None:
-        rows = [(t, version) for t in tables]
+    def _commit_rows(self, rows: list[tuple]) -> None:
         frame = self.spark.createDataFrame(rows, "table string, version long")
         frame.write.mode("append").parquet(f"{self.root}/versions")
+
+    def commit(self, tables: list[str], version: int) -> None:
+        self._commit_rows([(t, version) for t in tables])

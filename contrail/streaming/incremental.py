@@ -66,7 +66,9 @@ class IncrementalFlights:
         lines,
         params: FlightParams = FlightParams(),
         wall_clock: bool = False,
+        max_names: int = 10_000,
     ):
+        self.max_names = max_names
         self.spark = spark
         self.root = root.rstrip("/")
         self.lines = lines
@@ -90,31 +92,39 @@ class IncrementalFlights:
 
     # One batch -----------------------------------------------------------------
 
-    def _batch_time(self, files: DataFrame) -> datetime:
+    def _batch_time(self, latest: datetime) -> datetime:
         if self.wall_clock:
             return datetime.now(timezone.utc).replace(microsecond=0)
-        t = files.agg(F.max("delivered_at").alias("t")).first()["t"]
-        t = t.astimezone() if t.tzinfo is None else t
+        t = latest.astimezone() if latest.tzinfo is None else latest
         return t.astimezone(timezone.utc)
 
     def process_batch(self, files: DataFrame, batch_id: int) -> None:
         files = manifest(files)
-        if files.isEmpty():
+        # One small, bounded action: up to max_names manifest rows of the batch.
+        head = files.select("file_name", "delivered_at").limit(self.max_names + 1).collect()
+        if not head:
             return
-        now = self._batch_time(files)
+        if len(head) <= self.max_names:
+            names = [r["file_name"] for r in head]
+            latest = max(r["delivered_at"] for r in head if r["delivered_at"] is not None)
+        else:
+            names = None
+            latest = files.agg(F.max("delivered_at").alias("t")).first()["t"]
+        now = self._batch_time(latest)
+        committed = self.store.committed_all(before=batch_id)
 
         # 1. Bronze: append the batch's lines (rewritten whole on a replay).
         bronze_path = f"{self.root}/bronze/batch={batch_id:010d}"
-        bronze_projection(self.lines.lines_for(files), now).write.mode("overwrite").parquet(
-            bronze_path
-        )
+        bronze_projection(self.lines.lines_for(files, names), now).write.mode(
+            "overwrite"
+        ).parquet(bronze_path)
         landed = self.spark.read.parquet(bronze_path)
 
         # 2. Silver: merge the batch's versions into the winners state.
         fresh = clean_departures(landed, self.params).withColumns(
             {"silver_loaded_at": F.lit(now).cast("timestamp"), "loaded_batch": F.lit(batch_id)}
         )
-        prev = self.store.read(WINNERS, before=batch_id)
+        prev = self.store.load(WINNERS, committed.get(WINNERS))
         ids = fresh.select("flight_id").distinct()
         if prev is None:
             candidates, untouched = fresh, None
@@ -143,9 +153,10 @@ class IncrementalFlights:
             }
         )
 
-        # 3. Gold: recompute affected routes and hourly groups.
-        routes = moved.select(*ROUTE_KEYS).distinct()
-        groups = moved.select(*HOURLY_KEYS).distinct()
+        # 3. Gold: recompute affected routes and hourly groups. The changed keys are
+        # used four times, so they are computed once and kept for the batch.
+        groups = moved.select(*HOURLY_KEYS).distinct().persist()
+        routes = groups.select(*ROUTE_KEYS).distinct()
         daily_new = gold_daily(_match(silver, routes, ROUTE_KEYS, "left_semi"), now, self.params)
         hourly_src = _match(
             silver.withColumn("scheduled_dep_hour", F.hour("scheduled_dep_ts")),
@@ -154,8 +165,8 @@ class IncrementalFlights:
             "left_semi",
         ).drop("scheduled_dep_hour")
         hourly_new = gold_hourly(hourly_src, now)
-        prev_daily = self.store.read(DAILY, before=batch_id)
-        prev_hourly = self.store.read(HOURLY, before=batch_id)
+        prev_daily = self.store.load(DAILY, committed.get(DAILY))
+        prev_hourly = self.store.load(HOURLY, committed.get(HOURLY))
         if prev_daily is not None:
             daily_new = _match(prev_daily, routes, ROUTE_KEYS, "left_anti").unionByName(daily_new)
         if prev_hourly is not None:
@@ -164,6 +175,7 @@ class IncrementalFlights:
             )
         self.store.write(daily_new, DAILY, batch_id)
         self.store.write(hourly_new, HOURLY, batch_id)
+        groups.unpersist()
         self.store.commit([WINNERS, SILVER, DAILY, HOURLY], batch_id)
 
     # The stream ------------------------------------------------------------------

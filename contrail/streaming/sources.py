@@ -65,12 +65,15 @@ class TableLineSource:
         self.lines = lines
         self.max_in_list = max_in_list
 
-    def lines_for(self, files: DataFrame) -> DataFrame:
-        names_df = files.select("file_name").distinct()
-        names = [r["file_name"] for r in names_df.limit(self.max_in_list + 1).collect()]
+    def lines_for(self, files: DataFrame, names: list[str] | None = None) -> DataFrame:
+        """Lines of ``files``; ``names`` may pass the batch's file names when the
+        caller already holds them."""
+        if names is None:
+            rows = files.select("file_name").distinct().limit(self.max_in_list + 1).collect()
+            names = [r["file_name"] for r in rows]
         if len(names) <= self.max_in_list:
-            return self.lines.filter(F.col("source_file").isin(names))
-        keys = names_df.withColumnRenamed("file_name", "source_file")
+            return self.lines.filter(F.col("source_file").isin(sorted(set(names))))
+        keys = files.select(F.col("file_name").alias("source_file")).distinct()
         return self.lines.join(keys, "source_file", "left_semi")
 
 
@@ -82,5 +85,5 @@ class CsvLineSource:
         self.landing_root = landing_root
         self.multi_line = multi_line
 
-    def lines_for(self, files: DataFrame) -> DataFrame:
+    def lines_for(self, files: DataFrame, names: list[str] | None = None) -> DataFrame:
         return read_landed_csv(self.spark, self.landing_root, files, self.multi_line)

@@ -320,3 +320,16 @@ def route_report_json(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(out).select(
         F.get_json_object("value", "$.route").alias("route"), F.col("value").alias("report")
     )
+
+
+def delay_bucket_mix(spark, folder):
+    """Flights per Silver delay bucket per route and date."""
+    return reports.delay_bucket_mix(layers(spark, folder).silver)
+
+
+def feed_delivery_lag(spark, folder):
+    """Per delivered file: how long after its flights' departures it landed."""
+    from contrail.operators.feedcheck import delivery_lag
+
+    lay = layers(spark, folder)
+    return delivery_lag(lay.bronze, lay.files)

@@ -489,3 +489,29 @@ SELECT c.flight_date, CAST(coalesce(ds, 0) AS BIGINT) AS daily_scheduled_flights
 FROM cal c LEFT JOIN d USING (flight_date) LEFT JOIN h USING (flight_date)
 ORDER BY c.flight_date"""
 ).replace("\n)\n, d AS", "\n), d AS")
+
+DELAY_BUCKET_MIX_SQL = _with(
+    """SELECT flight_date, origin || ' → ' || dest AS route, delay_bucket,
+       CAST(count(*) AS BIGINT) AS flights, CAST(sum(pax_count) AS BIGINT) AS passengers
+FROM silver GROUP BY flight_date, origin, dest, delay_bucket"""
+)
+
+FEED_DELIVERY_LAG_SQL = _with(
+    f""", lag AS (
+  SELECT b.source_file,
+         epoch_us(CAST(f.delivered_at AS TIMESTAMP)) - epoch_us({_ts('b.scheduled_dep')}) AS lag_us
+  FROM bronze b JOIN feed_files f ON f.file_name = b.source_file
+), per_file AS (
+  SELECT source_file, count(*) AS lines, count(lag_us) AS dated, min(lag_us) AS min_us,
+         max(lag_us) AS max_us, sum(lag_us) AS sum_us,
+         count(*) FILTER (WHERE lag_us > 24 * 3600000000) AS late_lines
+  FROM lag GROUP BY source_file
+)
+SELECT f.file_name, f.feed, CAST(f.delivered_at AS TIMESTAMP) AS delivered_at,
+       CAST(coalesce(p.lines, 0) AS BIGINT) AS lines,
+       CAST(coalesce(p.dated, 0) AS BIGINT) AS dated_lines,
+       min_us / 3600000000.0 AS min_lag_hours, max_us / 3600000000.0 AS max_lag_hours,
+       CAST(sum_us AS DOUBLE) / (p.dated * 3600000000.0) AS mean_lag_hours,
+       CAST(coalesce(p.late_lines, 0) AS BIGINT) AS late_lines
+FROM feed_files f LEFT JOIN per_file p ON p.source_file = f.file_name"""
+).replace("\n)\n, lag AS", "\n), lag AS")

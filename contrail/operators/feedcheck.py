@@ -22,3 +22,52 @@ def header_report(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS)
         extra.alias("extra_columns"),
         (F.size(missing) == 0).alias("passed"),
     )
+
+
+LATE_HOURS = 24
+
+
+def delivery_lag(
+    bronze: DataFrame, files: DataFrame, pattern: str = "yyyy-MM-dd HH:mm:ss",
+    late_hours: int = LATE_HOURS,
+) -> DataFrame:
+    """Per delivered file: its lines, the lines with a readable scheduled time, and
+    the hours from those scheduled departures to the file's delivery (least,
+    greatest, mean), plus the lines delivered more than ``late_hours`` after their
+    departure.
+
+    One pass over the lines: each line meets its file's delivery time (the
+    manifest side is one row per file, broadcast when Spark measures it small),
+    and the lags are summed as exact microsecond integers per file.
+    """
+    from contrail.functions import parse_timestamp
+
+    m = files.select(
+        "file_name", "feed", F.col("delivered_at").cast("timestamp").alias("delivered_at")
+    )
+    lag_us = F.unix_micros("delivered_at") - F.unix_micros(parse_timestamp("scheduled_dep", pattern))
+    per_line = (
+        bronze.select(F.col("source_file").alias("file_name"), "scheduled_dep")
+        .join(m.select("file_name", "delivered_at"), "file_name")
+        .select("file_name", lag_us.alias("lag_us"))
+    )
+    per_file = per_line.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("lag_us").alias("dated_lines"),
+        F.min("lag_us").alias("min_us"),
+        F.max("lag_us").alias("max_us"),
+        F.sum("lag_us").alias("sum_us"),
+        F.count_if(F.col("lag_us") > F.lit(late_hours * 3_600_000_000)).alias("late_lines"),
+    )
+    hours = F.lit(3_600_000_000.0)
+    return m.join(per_file, "file_name", "left").select(
+        "file_name",
+        "feed",
+        "delivered_at",
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+        F.coalesce("dated_lines", F.lit(0)).cast("long").alias("dated_lines"),
+        (F.col("min_us") / hours).alias("min_lag_hours"),
+        (F.col("max_us") / hours).alias("max_lag_hours"),
+        (F.col("sum_us").cast("double") / (F.col("dated_lines") * hours)).alias("mean_lag_hours"),
+        F.coalesce("late_lines", F.lit(0)).cast("long").alias("late_lines"),
+    )

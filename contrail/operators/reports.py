@@ -381,3 +381,21 @@ def route_reports(daily: DataFrame, facts: DataFrame) -> DataFrame:
 def write_route_reports(reports: DataFrame, folder: str) -> None:
     """One JSON document per line, one line per route."""
     reports.select("report").write.mode("overwrite").text(folder)
+
+
+# Delay bucket mix ------------------------------------------------------------
+
+
+def delay_bucket_mix(silver: DataFrame) -> DataFrame:
+    """Flights and passengers per date, route and delay bucket of Silver; the
+    buckets of one route-day sum to its scheduled flights."""
+    return silver.groupBy("flight_date", "origin", "dest", "delay_bucket").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum("pax_count").cast("long").alias("passengers"),
+    ).select(
+        "flight_date",
+        F.concat(F.col("origin"), F.lit(" → "), F.col("dest")).alias("route"),
+        "delay_bucket",
+        "flights",
+        "passengers",
+    )

@@ -66,6 +66,14 @@ class Layers:
     def hourly(self) -> DataFrame:
         return gold_hourly(self.silver, self.now)
 
+    def stored(self, spark: SparkSession, label: str) -> "Layers":
+        """The same layers with Silver written once to a new folder of the shared
+        checkpoint folder and read back, for queries that branch from Silver
+        several times (Spark would otherwise recompute the dedup per branch)."""
+        tables = PathTables(workspace(spark, label))
+        tables.overwrite(self.silver, NAMES.silver)
+        return Layers(self.now, self.files, self.bronze, tables.read(spark, NAMES.silver))
+
 
 def layers(spark: SparkSession, folder: str) -> Layers:
     files = manifest(read_table(spark, folder, "feed_files"))
@@ -176,7 +184,7 @@ def rejected_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of every layer, ungated, plus flagged route-days."""
-    lay = layers(spark, folder)
+    lay = layers(spark, folder).stored(spark, "row-counts")
     return Q.one_row(
         lay.bronze.agg(F.count(F.lit(1)).alias("bronze_rows")),
         lay.silver.agg(F.count(F.lit(1)).alias("silver_rows")),
@@ -307,13 +315,13 @@ def top_anomalies(spark, folder, k: int = 12):
 
 
 def calendar_join(spark, folder):
-    lay = layers(spark, folder)
+    lay = layers(spark, folder).stored(spark, "calendar")
     return reports.calendar_join(lay.daily, lay.hourly)
 
 
 def route_report_json(spark: SparkSession, folder: str) -> DataFrame:
     """Write one JSON report per route to a folder; return (route, report) as written."""
-    lay = layers(spark, folder)
+    lay = layers(spark, folder).stored(spark, "route-reports-silver")
     docs = reports.route_reports(lay.daily, lay.facts)
     out = workspace(spark, "route-reports")
     reports.write_route_reports(docs, out)

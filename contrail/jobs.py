@@ -12,7 +12,9 @@ file landed), so reruns over the same deliveries give the same tables.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -38,13 +40,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def workspace(spark: SparkSession, label: str) -> str:
-    """A new folder for one job's tables under the session's checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output")
+    """A new folder for one job's tables under the session's checkpoint folder
+    (``spark.checkpoint.dir``), else under its warehouse folder; both name shared
+    storage on a cluster."""
+    base = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return f"{base.rstrip('/')}/contrail/{label}-{uuid.uuid4().hex}"
 
 
+def job(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Marks a job over a feed folder: the session reads the feed's zone-less
+    times as UTC."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, folder: str, *args, **kwargs) -> DataFrame:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        return fn(spark, folder, *args, **kwargs)
+
+    return run
+
+
 @dataclass
 class Layers:
     """The layers of one run, as lazy DataFrames."""
@@ -95,6 +113,7 @@ def _feed(spark: SparkSession, folder: str):
 # Layer jobs ------------------------------------------------------------------
 
 
+@job
 def bronze_ingestion(spark: SparkSession, folder: str) -> DataFrame:
     """Land every delivered line as text with lineage; check, log and gate."""
     lines, files, now = _feed(spark, folder)
@@ -105,6 +124,7 @@ def bronze_ingestion(spark: SparkSession, folder: str) -> DataFrame:
     return job.tables.read(spark, NAMES.bronze)
 
 
+@job
 def silver_transformation(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze, then one cleaned row per flight in Silver; each stage gated."""
     lines, files, now = _feed(spark, folder)
@@ -115,6 +135,7 @@ def silver_transformation(spark: SparkSession, folder: str) -> DataFrame:
     return job.tables.read(spark, NAMES.silver)
 
 
+@job
 def gold_aggregation(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store every layer; return the five Gold checks as logged. A failed
     Gold check is reported in the rows; earlier gates raise."""
@@ -126,6 +147,7 @@ def gold_aggregation(spark: SparkSession, folder: str) -> DataFrame:
     return job.checks_union(run).filter(F.col("pipeline_stage") == "gold").drop("pipeline_stage")
 
 
+@job
 def gold_daily_route_performance(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship: daily route performance, stored and read back."""
     lay = layers(spark, folder)
@@ -134,6 +156,7 @@ def gold_daily_route_performance(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read(spark, NAMES.daily)
 
 
+@job
 def gold_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly volume per route, stored and read back."""
     lay = layers(spark, folder)
@@ -142,6 +165,7 @@ def gold_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read(spark, NAMES.hourly)
 
 
+@job
 def gated_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run every layer with gates; one row of counts and where the run stopped."""
     lines, files, now = _feed(spark, folder)
@@ -149,6 +173,7 @@ def gated_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     return job.gated_summary(job.run_gated(lines, files, now))
 
 
+@job
 def quality_checks_union(spark: SparkSession, folder: str) -> DataFrame:
     """All check rows of one gated run, tagged by stage."""
     lines, files, now = _feed(spark, folder)
@@ -156,21 +181,25 @@ def quality_checks_union(spark: SparkSession, folder: str) -> DataFrame:
     return job.checks_union(job.run_gated(lines, files, now))
 
 
+@job
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The failed ERROR checks that stopped a gated run (empty when it passed)."""
     checks = quality_checks_union(spark, folder)
     return Q.failed_errors(checks).select("pipeline_stage", "check_name", "check_value", "threshold")
 
 
+@job
 def bronze_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     lay = layers(spark, folder)
     return Q.bronze_quality_checks(lay.bronze, lay.files, PARAMS)
 
 
+@job
 def silver_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     return Q.silver_quality_checks(layers(spark, folder).bronze, PARAMS)
 
 
+@job
 def feed_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: required columns it lacks and extra columns it carries."""
     from contrail.operators.feedcheck import header_report
@@ -178,10 +207,12 @@ def feed_header_check(spark: SparkSession, folder: str) -> DataFrame:
     return header_report(read_table(spark, folder, "feed_files"))
 
 
+@job
 def rejected_flights(spark: SparkSession, folder: str) -> DataFrame:
     return _rejected(layers(spark, folder).bronze, PARAMS)
 
 
+@job
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of every layer, ungated, plus flagged route-days."""
     lay = layers(spark, folder).stored(spark, "row-counts")
@@ -203,22 +234,27 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "check_history")
 
 
+@job
 def quality_scorecard(spark, folder):
     return checklog.quality_scorecard(_log(spark, folder))
 
 
+@job
 def quality_report(spark, folder):
     return checklog.quality_report(_log(spark, folder))
 
 
+@job
 def quality_alerts(spark, folder):
     return checklog.quality_alerts(_log(spark, folder))
 
 
+@job
 def quality_failures_history(spark, folder):
     return checklog.quality_failures_history(_log(spark, folder))
 
 
+@job
 def stage_run_outcomes(spark, folder):
     return checklog.stage_run_outcomes(_log(spark, folder))
 
@@ -226,99 +262,123 @@ def stage_run_outcomes(spark, folder):
 # Reports -----------------------------------------------------------------------
 
 
+@job
 def network_kpis(spark, folder):
     return reports.network_kpis(layers(spark, folder).facts)
 
 
+@job
 def route_summary(spark, folder):
     return reports.route_summary(layers(spark, folder).facts)
 
 
+@job
 def network_trend(spark, folder):
     return reports.network_trend(layers(spark, folder).daily)
 
 
+@job
 def route_trends(spark, folder):
     return reports.route_trends(layers(spark, folder).daily)
 
 
+@job
 def data_coverage(spark, folder):
     return reports.data_coverage(layers(spark, folder).daily)
 
 
+@job
 def anomaly_count_by_route(spark, folder):
     return reports.anomaly_count_by_route(layers(spark, folder).daily)
 
 
+@job
 def anomaly_alerts(spark, folder):
     return reports.anomaly_alerts(layers(spark, folder).daily)
 
 
+@job
 def anomaly_search(spark, folder, q: str = "", route: str | None = None):
     return reports.anomaly_search(reports.anomaly_alerts(layers(spark, folder).daily), q, route)
 
 
+@job
 def report_slice(spark, folder, route=None, flight_date=None, origin=None):
     return reports.report_slice(layers(spark, folder).daily, route, flight_date, origin)
 
 
+@job
 def hourly_slice(spark, folder, route=None, flight_date=None, origin=None):
     return reports.hourly_slice(layers(spark, folder).hourly, route, flight_date, origin)
 
 
+@job
 def measure_avg_delay(spark, folder):
     return reports.measure_avg_delay(layers(spark, folder).daily)
 
 
+@job
 def measure_on_time_pct(spark, folder):
     return reports.measure_on_time_pct(layers(spark, folder).daily)
 
 
+@job
 def measure_cancellation_rate(spark, folder):
     return reports.measure_cancellation_rate(layers(spark, folder).daily)
 
 
+@job
 def measure_anomalous_days(spark, folder):
     return reports.measure_anomalous_days(layers(spark, folder).daily)
 
 
+@job
 def measure_passenger_throughput(spark, folder):
     return reports.measure_passenger_throughput(layers(spark, folder).hourly)
 
 
+@job
 def kpi_cards(spark, folder):
     return reports.kpi_cards(layers(spark, folder).daily)
 
 
+@job
 def route_measures_unweighted(spark, folder):
     return reports.route_measures_unweighted(layers(spark, folder).daily)
 
 
+@job
 def on_time_trend_unweighted(spark, folder, route: str | None = None):
     return reports.on_time_trend_unweighted(layers(spark, folder).daily, route)
 
 
+@job
 def throughput_by_hour(spark, folder, flight_date=None, origin=None):
     return reports.throughput_by_hour(layers(spark, folder).hourly, flight_date, origin)
 
 
+@job
 def top_routes_weighted(spark, folder, k: int = 10):
     return reports.top_routes_weighted(reports.route_summary(layers(spark, folder).facts), k)
 
 
+@job
 def top_routes_unweighted(spark, folder, k: int = 15):
     return reports.top_routes_unweighted(layers(spark, folder).daily, k)
 
 
+@job
 def top_anomalies(spark, folder, k: int = 12):
     return reports.top_anomalies(layers(spark, folder).daily, k)
 
 
+@job
 def calendar_join(spark, folder):
     lay = layers(spark, folder).stored(spark, "calendar")
     return reports.calendar_join(lay.daily, lay.hourly)
 
 
+@job
 def route_report_json(spark: SparkSession, folder: str) -> DataFrame:
     """Write one JSON report per route to a folder; return (route, report) as written."""
     lay = layers(spark, folder).stored(spark, "route-reports-silver")
@@ -330,11 +390,13 @@ def route_report_json(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def delay_bucket_mix(spark, folder):
     """Flights per Silver delay bucket per route and date."""
     return reports.delay_bucket_mix(layers(spark, folder).silver)
 
 
+@job
 def feed_delivery_lag(spark, folder):
     """Per delivered file: how long after its flights' departures it landed."""
     from contrail.operators.feedcheck import delivery_lag

@@ -3,7 +3,6 @@
 import csv
 import os
 
-from pyspark.sql import functions as F
 
 from contrail.sources.csv_landing import read_landed_csv
 

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from contrail.functions import (
     delay_bucket,

@@ -129,9 +129,12 @@ def silver_transformation(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze, then one cleaned row per flight in Silver; each stage gated."""
     lines, files, now = _feed(spark, folder)
     job = _job(spark, "silver")
-    run = job.run_gated(lines, files, now, raise_on_failure=False)
-    if run.stopped_after in ("bronze", "silver"):
-        raise Q.QualityGateError(run.stopped_after, run.failed_checks)
+    bronze = job.run_bronze(lines, files, now)
+    if not bronze.passed:
+        raise Q.QualityGateError("bronze", bronze.failed)
+    silver = job.run_silver(now)
+    if not silver.passed:
+        raise Q.QualityGateError("silver", silver.failed)
     return job.tables.read(spark, NAMES.silver)
 
 

@@ -2,9 +2,9 @@ from contrail.session import scale_conf
 
 
 def test_partitions_follow_input_size():
-    small = scale_conf(10 * 1024 * 1024)
-    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert scale_conf(10 * 1024**2)["spark.sql.shuffle.partitions"] == "8"
+    # 1 TB shuffles as about 2 TB: 8,192 partitions of 256 MB.
+    assert scale_conf(1024**4)["spark.sql.shuffle.partitions"] == "8192"
     big = scale_conf(100 * 1024**4)
-    assert int(big["spark.sql.shuffle.partitions"]) == 200_000 * 0 + min(
-        200_000, -(-2 * 100 * 1024**4 // (256 * 1024**2)))
+    assert big["spark.sql.shuffle.partitions"] == "200000"
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -36,6 +36,7 @@ NAMES = TableNames()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -94,6 +95,8 @@ class Layers:
 
 
 def layers(spark: SparkSession, folder: str) -> Layers:
+    """Bronze and Silver over the feed in ``folder``, lazily, at the feed's logical
+    run time; Gold tables and facts derive from Silver on demand."""
     files = manifest(read_table(spark, folder, "feed_files"))
     now = logical_run_time(spark, files)
     lines = read_table(spark, folder, "departure_rows")
@@ -193,12 +196,14 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def bronze_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The five Bronze checks over the landed lines and manifest headers."""
     lay = layers(spark, folder)
     return Q.bronze_quality_checks(lay.bronze, lay.files, PARAMS)
 
 
 @job
 def silver_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine Silver checks: retention, duplicates removed, NULL rates."""
     return Q.silver_quality_checks(layers(spark, folder).bronze, PARAMS)
 
 
@@ -212,6 +217,7 @@ def feed_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def rejected_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Dedup winners without an id, origin or destination, dropped from Silver."""
     return _rejected(layers(spark, folder).bronze, PARAMS)
 
 
@@ -239,26 +245,31 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def quality_scorecard(spark, folder):
+    """Passed and total checks of each stage's latest run, plus an overall row."""
     return checklog.quality_scorecard(_log(spark, folder))
 
 
 @job
 def quality_report(spark, folder):
+    """Checks of each stage's latest run with value, threshold, pass flag and unit."""
     return checklog.quality_report(_log(spark, folder))
 
 
 @job
 def quality_alerts(spark, folder):
+    """Failed ERROR checks of each stage's latest run."""
     return checklog.quality_alerts(_log(spark, folder))
 
 
 @job
 def quality_failures_history(spark, folder):
+    """Every check that failed with severity ERROR, once per run and check."""
     return checklog.quality_failures_history(_log(spark, folder))
 
 
 @job
 def stage_run_outcomes(spark, folder):
+    """Per stage run: checks logged, failed ERROR checks, gate outcome, check times."""
     return checklog.stage_run_outcomes(_log(spark, folder))
 
 
@@ -267,116 +278,139 @@ def stage_run_outcomes(spark, folder):
 
 @job
 def network_kpis(spark, folder):
+    """Network totals and flight-weighted mean delay, on-time share, cancellation rate."""
     return reports.network_kpis(layers(spark, folder).facts)
 
 
 @job
 def route_summary(spark, folder):
+    """Per route, totals and flight-weighted ratios over all its days."""
     return reports.route_summary(layers(spark, folder).facts)
 
 
 @job
 def network_trend(spark, folder):
+    """Flight-weighted on-time share per date, in date order."""
     return reports.network_trend(layers(spark, folder).daily)
 
 
 @job
 def route_trends(spark, folder):
+    """Per route, its date-ordered series of daily on-time shares."""
     return reports.route_trends(layers(spark, folder).daily)
 
 
 @job
 def data_coverage(spark, folder):
+    """First and last date, number of dates and routes of the daily table."""
     return reports.data_coverage(layers(spark, folder).daily)
 
 
 @job
 def anomaly_count_by_route(spark, folder):
+    """Flagged route-days per route."""
     return reports.anomaly_count_by_route(layers(spark, folder).daily)
 
 
 @job
 def anomaly_alerts(spark, folder):
+    """All flagged route-days."""
     return reports.anomaly_alerts(layers(spark, folder).daily)
 
 
 @job
 def anomaly_search(spark, folder, q: str = "", route: str | None = None):
+    """Flagged route-days whose date and route text contains ``q``."""
     return reports.anomaly_search(reports.anomaly_alerts(layers(spark, folder).daily), q, route)
 
 
 @job
 def report_slice(spark, folder, route=None, flight_date=None, origin=None):
+    """Daily rows restricted to a route, date and origin."""
     return reports.report_slice(layers(spark, folder).daily, route, flight_date, origin)
 
 
 @job
 def hourly_slice(spark, folder, route=None, flight_date=None, origin=None):
+    """Hourly rows restricted to a route, date and origin."""
     return reports.hourly_slice(layers(spark, folder).hourly, route, flight_date, origin)
 
 
 @job
 def measure_avg_delay(spark, folder):
+    """Unweighted mean of the daily mean delays."""
     return reports.measure_avg_delay(layers(spark, folder).daily)
 
 
 @job
 def measure_on_time_pct(spark, folder):
+    """Unweighted mean of the daily on-time shares."""
     return reports.measure_on_time_pct(layers(spark, folder).daily)
 
 
 @job
 def measure_cancellation_rate(spark, folder):
+    """Unweighted mean of the daily cancellation rates."""
     return reports.measure_cancellation_rate(layers(spark, folder).daily)
 
 
 @job
 def measure_anomalous_days(spark, folder):
+    """Number of flagged route-days."""
     return reports.measure_anomalous_days(layers(spark, folder).daily)
 
 
 @job
 def measure_passenger_throughput(spark, folder):
+    """Total passengers of the hourly table."""
     return reports.measure_passenger_throughput(layers(spark, folder).hourly)
 
 
 @job
 def kpi_cards(spark, folder):
+    """The four unweighted KPI cards in one row."""
     return reports.kpi_cards(layers(spark, folder).daily)
 
 
 @job
 def route_measures_unweighted(spark, folder):
+    """Per route, the unweighted measures and flagged days."""
     return reports.route_measures_unweighted(layers(spark, folder).daily)
 
 
 @job
 def on_time_trend_unweighted(spark, folder, route: str | None = None):
+    """Unweighted on-time share per date, optionally for one route."""
     return reports.on_time_trend_unweighted(layers(spark, folder).daily, route)
 
 
 @job
 def throughput_by_hour(spark, folder, flight_date=None, origin=None):
+    """Passengers per scheduled hour, optionally for one date and origin."""
     return reports.throughput_by_hour(layers(spark, folder).hourly, flight_date, origin)
 
 
 @job
 def top_routes_weighted(spark, folder, k: int = 10):
+    """The k routes with the highest flight-weighted mean delay."""
     return reports.top_routes_weighted(reports.route_summary(layers(spark, folder).facts), k)
 
 
 @job
 def top_routes_unweighted(spark, folder, k: int = 15):
+    """The k routes with the highest unweighted mean daily delay."""
     return reports.top_routes_unweighted(layers(spark, folder).daily, k)
 
 
 @job
 def top_anomalies(spark, folder, k: int = 12):
+    """The k flagged route-days with the largest absolute z-score."""
     return reports.top_anomalies(layers(spark, folder).daily, k)
 
 
 @job
 def calendar_join(spark, folder):
+    """Every date of the span with daily and hourly totals summed to the date."""
     lay = layers(spark, folder).stored(spark, "calendar")
     return reports.calendar_join(lay.daily, lay.hourly)
 

@@ -148,3 +148,26 @@ def test_alert_stream_equals_batch(spark, scratch):
     assert same(job.alerts(), want, [])
     assert job.alerts().count() == 2
     assert job.alerts().filter(F.col("pipeline_stage") == "silver").count() == 0
+
+
+def test_csv_landing_stream(spark, scratch):
+    import csv
+
+    from contrail.streaming import CsvLineSource
+
+    root = f"{scratch}/csv"
+    land = f"{root}/landing"
+    os.makedirs(land)
+    rows = []
+    for name, body in FILES:
+        with open(os.path.join(land, name), "w", newline="") as fh:
+            w = csv.writer(fh)
+            w.writerow(HEADER)
+            w.writerows([["" if v is None else v for v in r] for r in body])
+    for i, (name, _) in enumerate(FILES):
+        rows.append((name, dt.datetime(2024, 3, 4, i), HEADER, "ops-primary"))
+    drop(spark, f"{root}/drop", rows, 0)
+    job = IncrementalFlights(spark, root, CsvLineSource(spark, land))
+    job.start(manifest_stream(spark, f"{root}/drop/*", 2)).awaitTermination()
+    # CSV turns NULL into empty text and back into NULL, so the lines are the same.
+    check_final(spark, job)

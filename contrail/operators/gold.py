@@ -96,27 +96,38 @@ def zscore_from_units(units: str, keys: Sequence[str], places: int = 3) -> Colum
     )
 
 
-def daily_route_performance(
-    facts: DataFrame,
-    loaded_at: datetime | Column,
-    params: FlightParams = FlightParams(),
-) -> DataFrame:
-    """Rates rounded half away from zero on the exact ratios, the route z-score of
-    the rounded mean delay, the anomaly flag and the load time.
-
-    The window reshuffles only the daily rows (one per route-day), never flights.
-    """
-    loaded = loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at)
-    with_rates = facts.withColumns(
+def daily_rates(facts: DataFrame) -> DataFrame:
+    """Route-day facts with the mean delay in exact cents and the on-time share
+    and cancellation rate, each rounded half away from zero on the exact ratio."""
+    return facts.withColumns(
         {
             "avg_delay_cents": rounded_units("delay_total", "operated_flights", 2),
             "on_time_pct": ratio_rounded("on_time_flights", "operated_flights", 4),
             "cancellation_rate": ratio_rounded("cancelled_flights", "scheduled_flights", 4),
         }
     )
+
+
+def stored_cents(daily: DataFrame) -> DataFrame:
+    """Stored daily rows with their mean delay back in exact cents (the stored
+    value is the double nearest to cents / 100, so rounding recovers it)."""
+    return daily.withColumn(
+        "avg_delay_cents", F.round(F.col("avg_delay_min") * F.lit(100.0)).cast("long")
+    )
+
+
+def score_routes(
+    rates: DataFrame,
+    loaded_at: datetime | Column,
+    params: FlightParams = FlightParams(),
+) -> DataFrame:
+    """The route z-score of the rounded mean delay, the anomaly flag and the load
+    time, over every row of each route. The window reshuffles only the daily rows
+    (one per route-day), never flights."""
+    loaded = loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at)
     z = zscore_from_units("avg_delay_cents", ROUTE_KEYS)
     return (
-        with_rates.withColumn("delay_z_score", z)
+        rates.withColumn("delay_z_score", z)
         .withColumns(
             {
                 "avg_delay_min": F.col("avg_delay_cents") / F.lit(100.0),
@@ -130,6 +141,15 @@ def daily_route_performance(
     )
 
 
+def daily_route_performance(
+    facts: DataFrame,
+    loaded_at: datetime | Column,
+    params: FlightParams = FlightParams(),
+) -> DataFrame:
+    """Rates, route z-scores, anomaly flags and the load time from route-day facts."""
+    return score_routes(daily_rates(facts), loaded_at, params)
+
+
 def gold_daily(
     silver: DataFrame,
     loaded_at: datetime | Column,

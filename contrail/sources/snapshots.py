@@ -66,3 +66,63 @@ class SnapshotStore:
 
     def commit(self, tables: list[str], version: int) -> None:
         self._commit_rows([(t, version) for t in tables])
+
+
+PART = "part"
+
+
+class PartitionedSnapshots:
+    """A table kept as per-partition versions: a batch rewrites only the partitions
+    it affects, under ``<root>/<table>/v=<batch>/part=<key>``, and records each
+    rewritten key with its row count in ``<root>/part_versions`` (0 marks a
+    partition left empty). The current table is the latest version of every key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fmt = fmt
+        self._log_rows([])
+
+    def _log_rows(self, rows: list[tuple]) -> None:
+        frame = self.spark.createDataFrame(rows, "table string, key string, version long, rows long")
+        frame.write.mode("append").parquet(f"{self.root}/part_versions")
+
+    def current(self, table: str, before: int | None = None) -> dict[str, int]:
+        """Key -> latest version with rows (below ``before``). One small
+        aggregation; the log has one row per rewritten partition."""
+        log = self.spark.read.parquet(f"{self.root}/part_versions").filter(
+            F.col("table") == table
+        )
+        if before is not None:
+            log = log.filter(F.col("version") < before)
+        latest = log.groupBy("key").agg(F.max(F.struct("version", "rows")).alias("v")).collect()
+        return {r["key"]: int(r["v"]["version"]) for r in latest if r["v"]["rows"] > 0}
+
+    def read(self, table: str, parts: dict[str, int], keys=None) -> DataFrame | None:
+        """The table's rows in ``keys`` (all keys when None), from ``parts``."""
+        chosen = parts if keys is None else {k: v for k, v in parts.items() if k in set(keys)}
+        paths = [f"{self.root}/{table}/v={v:010d}/{PART}={k}" for k, v in sorted(chosen.items())]
+        if not paths:
+            return None
+        return self.spark.read.format(self.fmt).load(paths)
+
+    def write(self, df: DataFrame, key: F.Column, table: str, version: int,
+              keys: list[str]) -> list[tuple]:
+        """Write the rows of the affected ``keys`` partitioned by ``key``; return the
+        versions log rows to commit (every affected key, with its row count)."""
+        path = f"{self.root}/{table}/v={version:010d}"
+        # Rebalance by key: AQE packs each partition's rows into files of about the
+        # advisory size, splitting a large partition and merging small ones.
+        keyed = df.withColumn(PART, key).hint("rebalance", PART)
+        keyed.write.format(self.fmt).mode("overwrite").partitionBy(PART).save(path)
+        # Row counts per written partition, from the stored files (one row per key).
+        written = self.spark.read.format(self.fmt).load(path)
+        counts = {
+            str(r[PART]): r["n"]
+            for r in written.groupBy(PART).agg(F.count(F.lit(1)).alias("n")).collect()
+        }
+        return [(table, k, version, int(counts.get(k, 0))) for k in keys]
+
+    def commit(self, rows: list[tuple]) -> None:
+        self._log_rows(rows)

@@ -35,14 +35,28 @@ from contrail.operators.cleaning import (
     flight_winners,
     has_keys,
 )
-from contrail.operators.gold import HOURLY_KEYS, ROUTE_KEYS, gold_daily, gold_hourly
+from contrail.operators.gold import (
+    DAILY_KEYS,
+    HOURLY_KEYS,
+    ROUTE_KEYS,
+    daily_rates,
+    gold_hourly,
+    route_day_facts,
+    score_routes,
+    stored_cents,
+)
 from contrail.sources.feed import bronze_projection, manifest
-from contrail.sources.snapshots import SnapshotStore
+from contrail.sources.snapshots import PART, PartitionedSnapshots, SnapshotStore
 
 WINNERS, SILVER, DAILY, HOURLY = "winners", "silver", "daily", "hourly"
 STATE_COLUMNS = CLEANED_COLUMNS + ("silver_loaded_at", "loaded_batch")
 
 
+def date_key(ts: str = "scheduled_dep_ts") -> Column:
+    """Partition key of a winner or Silver row: its scheduled date, or ``none``."""
+    return F.coalesce(F.date_format(F.to_date(ts), "yyyy-MM-dd"), F.lit("none"))
+
+
 def _match(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
     """Semi or anti join on ``keys`` where NULL equals NULL."""
     cond: Column = reduce(
@@ -75,6 +89,7 @@ class IncrementalFlights:
         self.params = params
         self.wall_clock = wall_clock
         self.store = SnapshotStore(spark, f"{self.root}/state")
+        self.parts = PartitionedSnapshots(spark, f"{self.root}/state")
 
     # Readers -----------------------------------------------------------------
 
@@ -82,7 +97,7 @@ class IncrementalFlights:
         return self.spark.read.parquet(f"{self.root}/bronze").drop("batch")
 
     def silver(self) -> DataFrame | None:
-        return self.store.read(SILVER)
+        return self.parts.read(SILVER, self.parts.current(SILVER))
 
     def daily(self) -> DataFrame | None:
         return self.store.read(DAILY)
@@ -112,6 +127,7 @@ class IncrementalFlights:
             latest = files.agg(F.max("delivered_at").alias("t")).first()["t"]
         now = self._batch_time(latest)
         committed = self.store.committed_all(before=batch_id)
+        current = self.parts.current(WINNERS, before=batch_id)
 
         # 1. Bronze: append the batch's lines (rewritten whole on a replay).
         bronze_path = f"{self.root}/bronze/batch={batch_id:010d}"
@@ -120,30 +136,42 @@ class IncrementalFlights:
         ).parquet(bronze_path)
         landed = self.spark.read.parquet(bronze_path)
 
-        # 2. Silver: merge the batch's versions into the winners state.
+        # 2. Silver: merge the batch's versions into the winners state, rewriting
+        # only the date partitions that hold a touched flight before or after.
         fresh = clean_departures(landed, self.params).withColumns(
             {"silver_loaded_at": F.lit(now).cast("timestamp"), "loaded_batch": F.lit(batch_id)}
         )
-        prev = self.store.load(WINNERS, committed.get(WINNERS))
         ids = fresh.select("flight_id").distinct()
+        keys = {r["k"] for r in fresh.select(date_key().alias("k")).distinct().collect()}
+        everything = self.parts.read(WINNERS, current)
+        if everything is not None:
+            # Where the touched flights' winners live: a scan of two columns.
+            located = _match(
+                everything.select("flight_id", date_key().alias("k")), ids, ["flight_id"],
+                "left_semi",
+            )
+            keys |= {r["k"] for r in located.select("k").distinct().collect()}
+        affected = sorted(keys)
+        prev = self.parts.read(WINNERS, current, affected)
         if prev is None:
-            candidates, untouched = fresh, None
-            old_touched = None
+            candidates, untouched, old_touched = fresh, None, None
         else:
             old_touched = _match(prev, ids, ["flight_id"], "left_semi")
             untouched = _match(prev, ids, ["flight_id"], "left_anti")
             candidates = old_touched.unionByName(fresh)
         merged = flight_winners(candidates).select(*STATE_COLUMNS)
         state = merged if untouched is None else untouched.unionByName(merged)
-        state = self.store.write(state, WINNERS, batch_id)
+        log = self.parts.write(state, date_key(), WINNERS, batch_id, affected)
+        state = self._written(WINNERS, batch_id)
         silver = finish_silver(state, F.col("silver_loaded_at"), self.params)
-        silver = self.store.write(silver, SILVER, batch_id)
+        log += self.parts.write(silver, date_key("flight_date"), SILVER, batch_id, affected)
+        silver = self._written(SILVER, batch_id)
 
         # Flights whose winner changed in this batch: their old and new versions.
         changed_new = state.filter(F.col("loaded_batch") == batch_id)
-        changed_ids = changed_new.select("flight_id")
         versions = [changed_new]
         if old_touched is not None:
+            changed_ids = changed_new.select("flight_id")
             versions.append(_match(old_touched, changed_ids, ["flight_id"], "left_semi"))
         moved = reduce(DataFrame.unionByName, [v.select(*STATE_COLUMNS) for v in versions])
         moved = moved.filter(has_keys(KEY_COLUMNS)).withColumns(
@@ -153,11 +181,30 @@ class IncrementalFlights:
             }
         )
 
-        # 3. Gold: recompute affected routes and hourly groups. The changed keys are
-        # used four times, so they are computed once and kept for the batch.
+        # 3. Gold. The changed keys are used several times, so they are kept for
+        # the batch. Touched route-days get new facts from the rewritten Silver
+        # partitions; every day of an affected route is re-scored, because one
+        # changed day shifts the route's z-scores.
         groups = moved.select(*HOURLY_KEYS).distinct().persist()
-        routes = groups.select(*ROUTE_KEYS).distinct()
-        daily_new = gold_daily(_match(silver, routes, ROUTE_KEYS, "left_semi"), now, self.params)
+        pairs = groups.select(*DAILY_KEYS).distinct()
+        routes = pairs.select(*ROUTE_KEYS).distinct()
+        fresh_rates = daily_rates(
+            route_day_facts(_match(silver, pairs, DAILY_KEYS, "left_semi"), self.params)
+        )
+        prev_daily = self.store.load(DAILY, committed.get(DAILY))
+        if prev_daily is None:
+            daily_new = score_routes(fresh_rates, now, self.params)
+        else:
+            kept_days = _match(
+                _match(prev_daily, routes, ROUTE_KEYS, "left_semi"), pairs, DAILY_KEYS,
+                "left_anti",
+            )
+            rescored = score_routes(
+                fresh_rates.unionByName(stored_cents(kept_days), allowMissingColumns=True),
+                now,
+                self.params,
+            )
+            daily_new = _match(prev_daily, routes, ROUTE_KEYS, "left_anti").unionByName(rescored)
         hourly_src = _match(
             silver.withColumn("scheduled_dep_hour", F.hour("scheduled_dep_ts")),
             groups,
@@ -165,10 +212,7 @@ class IncrementalFlights:
             "left_semi",
         ).drop("scheduled_dep_hour")
         hourly_new = gold_hourly(hourly_src, now)
-        prev_daily = self.store.load(DAILY, committed.get(DAILY))
         prev_hourly = self.store.load(HOURLY, committed.get(HOURLY))
-        if prev_daily is not None:
-            daily_new = _match(prev_daily, routes, ROUTE_KEYS, "left_anti").unionByName(daily_new)
         if prev_hourly is not None:
             hourly_new = _match(prev_hourly, groups, HOURLY_KEYS, "left_anti").unionByName(
                 hourly_new
@@ -176,7 +220,13 @@ class IncrementalFlights:
         self.store.write(daily_new, DAILY, batch_id)
         self.store.write(hourly_new, HOURLY, batch_id)
         groups.unpersist()
-        self.store.commit([WINNERS, SILVER, DAILY, HOURLY], batch_id)
+        self.parts.commit(log)
+        self.store.commit([DAILY, HOURLY], batch_id)
+
+    def _written(self, table: str, batch_id: int) -> DataFrame:
+        """The partitions a batch wrote for ``table``, read back."""
+        path = f"{self.root}/state/{table}/v={batch_id:010d}"
+        return self.spark.read.parquet(path).drop(PART)
 
     # The stream ------------------------------------------------------------------
 

@@ -5,16 +5,18 @@ Per batch of newly landed files:
 1. Bronze: the files' lines are appended under ``bronze/batch=<id>``.
 2. Silver: the batch's cleaned versions meet the stored winners of the same
    flight ids (kept *before* the key filter), the version order picks the new
-   winners, and the winners state and Silver are rewritten. A late, better version
-   without an origin removes a flight that an earlier version had.
-3. Gold: every route that gained, lost or changed a flight (the old and the new
-   route of a moved flight) is recomputed over all its days, because one changed
-   day shifts the route's z-scores; every changed hourly group is recomputed.
-   Untouched rows are carried over unchanged, with their old load times.
-
-Only the flights, routes and groups a batch touches are recomputed; the joins that
-find them use the batch's (small) key sets. Each table is a numbered snapshot per
-batch (``contrail.sources.snapshots``), so a replayed batch is idempotent.
+   winners, and only the date partitions holding a touched flight before or after
+   are rewritten. Finding where a touched flight's winner lives scans two columns
+   (id and date) of the state. A late, better version without an origin removes a
+   flight that an earlier version had.
+3. Gold: touched route-days get new facts from the rewritten Silver partitions;
+   every day of an affected route (the old and the new route of a moved flight)
+   is re-scored, because one changed day shifts the route's z-scores; changed
+   hourly groups are recomputed. Untouched rows keep their old load times.
+
+Winners and Silver are versioned per date partition, the (small) Gold tables per
+batch, both committed through versions logs after the data is written, so a
+replayed batch rewrites only its own folders and a restart resumes cleanly.
 """
 
 from __future__ import annotations

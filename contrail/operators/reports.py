@@ -13,6 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions import route_label
+
 
 WEIGHTED_COLUMNS = (
     "scheduled_flights",
@@ -394,7 +396,7 @@ def delay_bucket_mix(silver: DataFrame) -> DataFrame:
         F.sum("pax_count").cast("long").alias("passengers"),
     ).select(
         "flight_date",
-        F.concat(F.col("origin"), F.lit(" → "), F.col("dest")).alias("route"),
+        route_label().alias("route"),
         "delay_bucket",
         "flights",
         "passengers",

@@ -8,7 +8,9 @@ from, so foreachBatch stays idempotent without a transactional table format.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -113,16 +115,17 @@ class PartitionedSnapshots:
         versions log rows to commit (every affected key, with its row count)."""
         path = f"{self.root}/{table}/v={version:010d}"
         # Rebalance by key: AQE packs each partition's rows into files of about the
-        # advisory size, splitting a large partition and merging small ones.
+        # advisory size, splitting a large partition and merging small ones. Row
+        # counts per affected key are observed on the write's final stage.
+        obs = Observation(f"{table}_{version}_rows_{uuid.uuid4().hex}")
+        names = {k: f"k{i}" for i, k in enumerate(keys)}
+        counters = [F.count_if(F.col(PART) == F.lit(k)).alias(n) for k, n in names.items()]
         keyed = df.withColumn(PART, key).hint("rebalance", PART)
+        if counters:
+            keyed = keyed.observe(obs, *counters)
         keyed.write.format(self.fmt).mode("overwrite").partitionBy(PART).save(path)
-        # Row counts per written partition, from the stored files (one row per key).
-        written = self.spark.read.format(self.fmt).load(path)
-        counts = {
-            str(r[PART]): r["n"]
-            for r in written.groupBy(PART).agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        return [(table, k, version, int(counts.get(k, 0))) for k in keys]
+        counts = obs.get if counters else {}
+        return [(table, k, version, int(counts.get(n, 0))) for k, n in names.items()]
 
     def commit(self, rows: list[tuple]) -> None:
         self._log_rows(rows)

@@ -4,9 +4,12 @@ Each function takes a ``SparkSession`` and the folder and works on the whole tab
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from contrail.llm import exact_dedup, mixing, near_dedup
+from contrail.llm import exact_dedup, mixing, near_dedup, packing
 from contrail.llm import quality_rules as rules
 from contrail.llm.storage import read_table
 
@@ -30,3 +33,17 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how much of it a mix by source weights takes."""
     return mixing.mixed(read_table(spark, folder, "documents"))
+
+
+def word_tokenizer() -> str:
+    """The tokenizer file for packing, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences, with a checksum
+    of its token ids."""
+    pieces = packing.packed(read_table(spark, folder, "documents"), tokenizer or word_tokenizer())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

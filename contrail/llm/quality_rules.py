@@ -167,3 +167,10 @@ def quality_rules(docs: DataFrame, params: RuleParams = RuleParams()) -> DataFra
             "base_failed", "kept", "n_loud", "n_lines", *[f"max_{name}" for name in _shares()],
         )
     )
+
+
+def without_rejected(docs: DataFrame, params: RuleParams = RuleParams()) -> DataFrame:
+    """The documents that the rules keep, with all their columns. Documents without an id
+    cannot be told apart and stay."""
+    rejected = quality_rules(docs, params).where("not kept").select(F.col("doc_id").alias("_rejected"))
+    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")

@@ -17,15 +17,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's checkpoint folder, which all
-    executors share, so a lost executor costs no recomputation. Spark removes the
-    files when the DataFrame is no longer used, if its cleaner is told to."""
-    context = df.sparkSession.sparkContext
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors share. A session without one,
+    such as a local one for tests, gets a new temporary folder."""
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(
-            df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-")
+            spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-")
         )
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, so a lost executor costs no
+    recomputation. Spark removes the files when the DataFrame is no longer used, if its
+    cleaner is told to."""
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 

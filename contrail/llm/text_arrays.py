@@ -36,8 +36,8 @@ def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:length], _powers[1][:length]
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """A string column without nulls, in runs of rows of about ``SLICE_BYTES``: first and
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """A string column without nulls, in runs of rows of about ``size`` bytes: first and
     last row, their bytes, and where each row starts and the last one ends."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -49,7 +49,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
     offsets, first = offsets.astype(np.int64), 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES)) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size)) - 1)
         last = min(last, len(column))
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last

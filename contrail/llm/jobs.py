@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import exact_dedup, mixing, near_dedup, packing
+from contrail.llm import exact_dedup, language, mixing, near_dedup, packing, preference, sharding
 from contrail.llm import quality_rules as rules
 from contrail.llm.storage import read_table
 
@@ -47,3 +47,30 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def _held_out() -> Column:
+    """A quarter of the documents, by id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    scored = preference.quality_scores(docs, labels, ~_held_out())
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document."""
+    found = language.languages(read_table(spark, folder, "documents"), ~_held_out())
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def balanced_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """The shard of every document, with near equal bytes in each."""
+    placed = sharding.sharded(read_table(spark, folder, "documents"), shards)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

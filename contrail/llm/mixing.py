@@ -80,7 +80,7 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 7) ->
     trimmed = F.btrim("text", F.lit(WHITE_SPACE))
     words = F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, "[ \t-\r]+", -1)))
     sized = docs.select("doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size"))
-    placed = stored(numbered(sized, "source", ["size", "doc_id"], "position"))
+    placed = stored(numbered(stored(sized), "source", ["size", "doc_id"], "position"))
     sizes = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     targets = source_targets(sizes, weights).withColumn(
         "expected", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))

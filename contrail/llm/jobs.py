@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import exact_dedup, language, mixing, near_dedup, packing, preference, sharding
+from contrail.llm import exact_dedup, language, main_text, mixing, near_dedup, packing, preference, sharding
 from contrail.llm import quality_rules as rules
 from contrail.llm.storage import read_table
 
@@ -74,3 +74,9 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.main_texts(read_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm import exact_dedup, language, main_text, mixing, near_dedup, packing, preference, sharding
 from contrail.llm import quality_rules as rules
+from contrail.llm import repeated_passages as repeats
 from contrail.llm.storage import read_table
 
 
@@ -80,3 +81,8 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = main_text.main_texts(read_table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to passages of earlier ones."""
+    return repeats.without_repeated_passages(read_table(spark, folder, "documents")).drop("kept")

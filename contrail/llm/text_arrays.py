@@ -14,7 +14,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
+#: A random number for each byte.
+BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
@@ -70,7 +71,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = True) -> tup
     ends = np.flatnonzero(inside & (after | edge[1:])) + 1
     up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[_LOWER[data] if lower else data] * up[:-1], out=sums[1:])
+    np.cumsum(BYTE_VALUES[_LOWER[data] if lower else data] * up[:-1], out=sums[1:])
     rows = np.searchsorted(starts, begins, side="right") - 1
     return mix((sums[ends] - sums[begins]) * down[begins]), rows
 

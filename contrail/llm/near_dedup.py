@@ -117,7 +117,7 @@ def _full_sets(width: int):
 def _similar(percent: int):
     def compare(group: pa.Table) -> pa.Table:
         """Links from the probes of a group to each other label that a similar member has."""
-        ids, labels = group["id"].to_numpy(), group["label"].to_numpy()
+        ids, labels = group["id"].to_numpy(), group["label"].to_numpy().copy()
         sets = [np.frombuffer(s.as_py(), np.uint64) for s in group["shingles"]]
         sizes = np.array([len(s) for s in sets])
         values = np.concatenate(sets)
@@ -131,10 +131,12 @@ def _similar(percent: int):
             common = np.bincount(owner[at], minlength=len(sets))
             near = 100 * common >= percent * (sizes + sizes[p] - common)
             near &= labels != labels[p]
-            # Members with one label are joined already, so one link reaches them all.
-            _, one = np.unique(labels[near], return_index=True)
+            # Members with one label are joined already, so one link reaches them all, and
+            # from then on they share the probe's label.
+            reached, one = np.unique(labels[near], return_index=True)
             found[0].append(ids[near][one])
             found[1].append(np.full(len(one), ids[p]))
+            labels[np.isin(labels, reached)] = labels[p]
         pairs = [np.concatenate(f) if f else np.empty(0, np.int64) for f in found]
         return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
 

@@ -43,7 +43,7 @@ def parse_int_text(c: str | Column) -> Column:
 
 # Text of exactly the form yyyy-MM-dd HH:mm:ss.
 ISO_SECONDS_PATTERN = "yyyy-MM-dd HH:mm:ss"
-ISO_SECONDS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_SECONDS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_timestamp(c: str | Column, pattern: str) -> Column:

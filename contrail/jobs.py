@@ -16,19 +16,19 @@ import functools
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.config import FlightParams, TableNames
-from contrail.operators import checklog, reports
+from contrail.operators import checklog, reports, versions
 from contrail.operators import quality as Q
 from contrail.operators.cleaning import rejected_flights as _rejected
 from contrail.operators.cleaning import silver_flights
 from contrail.operators.gold import gold_daily, gold_hourly, route_day_facts
 from contrail.plans.stages import FlightJob
-from contrail.sources.feed import bronze_projection, feed_lines, logical_run_time, manifest, spread
+from contrail.sources.feed import bronze_projection, feed_lines, logical_run_time, manifest
 from contrail.sources.tables import PathTables
 
 PARAMS = FlightParams()
@@ -101,7 +101,7 @@ def layers(spark: SparkSession, folder: str) -> Layers:
     now = logical_run_time(spark, files)
     lines = read_table(spark, folder, "departure_rows")
     bronze = bronze_projection(feed_lines(lines, files), now)
-    return Layers(now, files, bronze, silver_flights(spread(bronze), now, PARAMS))
+    return Layers(now, files, bronze, silver_flights(bronze, now, PARAMS))
 
 
 def _job(spark: SparkSession, label: str) -> FlightJob:
@@ -142,14 +142,17 @@ def silver_transformation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def gold_aggregation(spark: SparkSession, folder: str) -> DataFrame:
+def gold_aggregation(
+    spark: SparkSession, folder: str, raise_on_failure: bool = False
+) -> DataFrame:
     """Build and store every layer; return the five Gold checks as logged. A failed
-    Gold check is reported in the rows; earlier gates raise."""
+    Gold check is reported in the rows, or raised after logging when asked for;
+    earlier gates always raise."""
     lines, files, now = _feed(spark, folder)
     job = _job(spark, "gold")
     run = job.run_gated(lines, files, now)
-    if run.stopped_after in ("bronze", "silver"):
-        raise Q.QualityGateError(run.stopped_after, run.failed_checks)
+    if run.stopped_after in ("bronze", "silver") or (raise_on_failure and run.failed_checks):
+        raise Q.QualityGateError(run.stopped_after or "gold", run.failed_checks)
     return job.checks_union(run).filter(F.col("pipeline_stage") == "gold").drop("pipeline_stage")
 
 
@@ -188,10 +191,13 @@ def quality_checks_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """The failed ERROR checks that stopped a gated run (empty when it passed)."""
-    checks = quality_checks_union(spark, folder)
-    return Q.failed_errors(checks).select("pipeline_stage", "check_name", "check_value", "threshold")
+def quality_gate(spark: SparkSession, folder: str, raise_on_failure: bool = False) -> DataFrame:
+    """The failed ERROR checks that stopped a gated run (empty when it passed), or one
+    error that names them all when asked for."""
+    lines, files, now = _feed(spark, folder)
+    job = _job(spark, "gate")
+    run = job.run_gated(lines, files, now, raise_on_failure=raise_on_failure)
+    return Q.failed_errors(job.checks_union(run)).select("pipeline_stage", "check_name", "check_value", "threshold")
 
 
 @job
@@ -221,6 +227,24 @@ def rejected_flights(spark: SparkSession, folder: str) -> DataFrame:
     return _rejected(layers(spark, folder).bronze, PARAMS)
 
 
+@job
+def version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every flight in delivery order, with the one that won."""
+    lay = layers(spark, folder)
+    return versions.version_history(lay.bronze, lay.files, PARAMS)
+
+
+@job
+def route_delay_percentiles(
+    spark: SparkSession,
+    folder: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> DataFrame:
+    """Per route, exact delay quantiles of its operated flights, optionally in a date range."""
+    return reports.route_delay_percentiles(layers(spark, folder).silver, first_date, last_date)
+
+
 @job
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of every layer, ungated, plus flagged route-days."""

@@ -77,13 +77,13 @@ def zscore_from_units(units: str, keys: Sequence[str], places: int = 3) -> Colum
     """z-score of an integer-valued column within its ``keys`` partition, over all
     the partition's non-NULL values, with the sample standard deviation.
 
-    Computed from exact integer sums (n, S = sum x, Q = sum x^2):
+    Computed from exact integer sums, wide enough for any delay (n, S = sum x, Q = sum x^2):
     ``z = (n*x - S) / sqrt(n * (n*Q - S^2) / (n - 1))``, so the result does not
     depend on summation order. 0.0 when the value is NULL or the deviation is NULL
     or 0. Scale-free: the units cancel.
     """
     w = Window.partitionBy(*keys)
-    x = F.col(units).cast("long")
+    x = F.col(units).cast("decimal(38,0)")
     n = F.count(x).over(w)
     s = F.sum(x).over(w)
     q = F.sum(x * x).over(w)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import route_label
+from contrail.functions.metrics import CANCELLED
 
 
 WEIGHTED_COLUMNS = (
@@ -373,7 +374,8 @@ def route_reports(daily: DataFrame, facts: DataFrame) -> DataFrame:
                     F.col("metrics"),
                     F.coalesce(F.col("trend"), empty).alias("trend"),
                     F.coalesce(F.col("anomalies"), empty_a).alias("anomalies"),
-                )
+                ),
+                {"ignoreNullFields": "false"},
             ).alias("report"),
         )
     )
@@ -401,3 +403,28 @@ def delay_bucket_mix(silver: DataFrame) -> DataFrame:
         "flights",
         "passengers",
     )
+
+
+def route_delay_percentiles(
+    silver: DataFrame, first_date: date | None = None, last_date: date | None = None
+) -> DataFrame:
+    """Per route, the exact delay quantiles of its operated flights, interpolated between
+    neighbours. Spark counts flights per delay before the shuffle, so a busy route costs
+    one count per distinct delay. A date range leaves out flights without a date."""
+    flights = silver.where(F.col("status") != F.lit(CANCELLED))
+    if first_date is not None:
+        flights = flights.where(F.col("flight_date") >= F.lit(first_date))
+    if last_date is not None:
+        flights = flights.where(F.col("flight_date") <= F.lit(last_date))
+    shares = {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
+    return (
+        flights.groupBy("origin", "dest")
+        .agg(
+            F.count("*").alias("operated_flights"),
+            F.percentile("delay_min", list(shares.values())).alias("quantiles"),
+        )
+        .select(
+            "origin", "dest", route_label().alias("route"), "operated_flights",
+            *[F.col("quantiles")[i].alias(name) for i, name in enumerate(shares)],
+        )
+    )

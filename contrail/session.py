@@ -18,7 +18,6 @@ MB = 1024 * 1024
 def scale_conf(
     input_bytes: int,
     target_partition_bytes: int = 256 * MB,
-    max_partitions: int = 200_000,
 ) -> dict[str, str]:
     """Settings for an input of ``input_bytes`` (compressed Parquet or CSV).
 
@@ -26,7 +25,7 @@ def scale_conf(
     (cleaned lines expand to about twice their compressed size in a shuffle);
     AQE then merges partitions below the advisory size.
     """
-    partitions = max(8, min(max_partitions, math.ceil(2 * input_bytes / target_partition_bytes)))
+    partitions = max(8, math.ceil(2 * input_bytes / target_partition_bytes))
     return {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",

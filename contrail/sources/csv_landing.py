@@ -9,6 +9,8 @@ column name, so a column missing from a file's header is NULL in its rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,11 +67,12 @@ def read_landed_csv(
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part, allowMissingColumns=True)
-    # _metadata.file_path is a URI; map it back to the manifest's relative name.
-    prefix = F.regexp_replace(F.col("source_file"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "")
-    root_path = root.split(":", 1)[1] if ":" in root.split("/")[0] else root
-    rel = F.regexp_replace(prefix, "^/*" + _regex_quote(root_path.lstrip("/")) + "/", "")
-    return out.withColumn("source_file", rel)
+    # _metadata.file_path is a URI; without its scheme and host, and without the root's,
+    # what follows the root is the manifest's name.
+    address = "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+    path = F.regexp_replace("source_file", address, "")
+    root_path = re.sub(address, "", root).strip("/")
+    return out.withColumn("source_file", F.regexp_replace(path, "^/*" + _regex_quote(root_path) + "/", ""))
 
 
 def _regex_quote(text: str) -> str:

@@ -59,13 +59,3 @@ def logical_run_time(spark: SparkSession, files: DataFrame) -> datetime:
         # Spark hands zoned timestamps back in the Python process's local zone.
         t = t.astimezone()
     return t.astimezone(timezone.utc)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer partitions
-    than cores (a few large unsplittable row groups), so per-row parsing runs in
-    parallel. Inputs with enough partitions pass through unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -82,9 +82,7 @@ class IncrementalFlights:
         lines,
         params: FlightParams = FlightParams(),
         wall_clock: bool = False,
-        max_names: int = 10_000,
     ):
-        self.max_names = max_names
         self.spark = spark
         self.root = root.rstrip("/")
         self.lines = lines
@@ -117,26 +115,18 @@ class IncrementalFlights:
 
     def process_batch(self, files: DataFrame, batch_id: int) -> None:
         files = manifest(files)
-        # One small, bounded action: up to max_names manifest rows of the batch.
-        head = files.select("file_name", "delivered_at").limit(self.max_names + 1).collect()
-        if not head:
+        latest = files.agg(F.max("delivered_at").alias("t")).first()["t"]
+        if latest is None:
             return
-        if len(head) <= self.max_names:
-            names = [r["file_name"] for r in head]
-            latest = max(r["delivered_at"] for r in head if r["delivered_at"] is not None)
-        else:
-            names = None
-            latest = files.agg(F.max("delivered_at").alias("t")).first()["t"]
         now = self._batch_time(latest)
         committed = self.store.committed_all(before=batch_id)
         current = self.parts.current(WINNERS, before=batch_id)
 
         # 1. Bronze: append the batch's lines (rewritten whole on a replay).
         bronze_path = f"{self.root}/bronze/batch={batch_id:010d}"
-        bronze_projection(self.lines.lines_for(files, names), now).write.mode(
-            "overwrite"
-        ).parquet(bronze_path)
-        landed = self.spark.read.parquet(bronze_path)
+        lines = bronze_projection(self.lines.lines_for(files), now)
+        lines.write.mode("overwrite").parquet(bronze_path)
+        landed = self.spark.read.schema(lines.schema).parquet(bronze_path)
 
         # 2. Silver: merge the batch's versions into the winners state, rewriting
         # only the date partitions that hold a touched flight before or after.
@@ -164,10 +154,10 @@ class IncrementalFlights:
         merged = flight_winners(candidates).select(*STATE_COLUMNS)
         state = merged if untouched is None else untouched.unionByName(merged)
         log = self.parts.write(state, date_key(), WINNERS, batch_id, affected)
-        state = self._written(WINNERS, batch_id)
+        state = self._written(state, WINNERS, batch_id)
         silver = finish_silver(state, F.col("silver_loaded_at"), self.params)
         log += self.parts.write(silver, date_key("flight_date"), SILVER, batch_id, affected)
-        silver = self._written(SILVER, batch_id)
+        silver = self._written(silver, SILVER, batch_id)
 
         # Flights whose winner changed in this batch: their old and new versions.
         changed_new = state.filter(F.col("loaded_batch") == batch_id)
@@ -225,10 +215,11 @@ class IncrementalFlights:
         self.parts.commit(log)
         self.store.commit([DAILY, HOURLY], batch_id)
 
-    def _written(self, table: str, batch_id: int) -> DataFrame:
-        """The partitions a batch wrote for ``table``, read back."""
+    def _written(self, rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+        """The partitions a batch wrote for ``table`` from ``rows``, read back. A batch
+        without rows leaves a folder without files, from which no schema can be read."""
         path = f"{self.root}/state/{table}/v={batch_id:010d}"
-        return self.spark.read.parquet(path).drop(PART)
+        return self.spark.read.schema(rows.schema).parquet(path).drop(PART)
 
     # The stream ------------------------------------------------------------------
 

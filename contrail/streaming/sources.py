@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.sources.csv_landing import read_landed_csv
+from contrail.sources.feed import feed_lines
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -54,27 +54,14 @@ def log_stream(
 
 
 class TableLineSource:
-    """Lines held in a table with a ``source_file`` column.
+    """Lines held in a table with a ``source_file`` column."""
 
-    For a batch of up to ``max_in_list`` files the names are pushed to the scan as
-    an IN filter, so Parquet statistics skip row groups of other files (the table
-    is stored in file order). Larger batches use a semi join instead.
-    """
-
-    def __init__(self, lines: DataFrame, max_in_list: int = 10_000):
+    def __init__(self, lines: DataFrame):
         self.lines = lines
-        self.max_in_list = max_in_list
 
-    def lines_for(self, files: DataFrame, names: list[str] | None = None) -> DataFrame:
-        """Lines of ``files``; ``names`` may pass the batch's file names when the
-        caller already holds them."""
-        if names is None:
-            rows = files.select("file_name").distinct().limit(self.max_in_list + 1).collect()
-            names = [r["file_name"] for r in rows]
-        if len(names) <= self.max_in_list:
-            return self.lines.filter(F.col("source_file").isin(sorted(set(names))))
-        keys = files.select(F.col("file_name").alias("source_file")).distinct()
-        return self.lines.join(keys, "source_file", "left_semi")
+    def lines_for(self, files: DataFrame) -> DataFrame:
+        """Lines of the manifest rows ``files``."""
+        return feed_lines(self.lines, files)
 
 
 class CsvLineSource:
@@ -85,5 +72,5 @@ class CsvLineSource:
         self.landing_root = landing_root
         self.multi_line = multi_line
 
-    def lines_for(self, files: DataFrame, names: list[str] | None = None) -> DataFrame:
+    def lines_for(self, files: DataFrame) -> DataFrame:
         return read_landed_csv(self.spark, self.landing_root, files, self.multi_line)

@@ -117,9 +117,11 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 7) ->
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 7) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with all its columns."""
-    taken = mixed(docs, weights, seed).where("copies > 0").select(F.col("doc_id").alias("_taken"), "copies")
+    taken = mixed(docs, weights, seed).where("copies > 0").select(
+        F.col("doc_id").alias("_taken"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("_copies")
+    )
     return (
         docs.join(taken, F.col("doc_id") == F.col("_taken"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .drop("_taken", "copies", "_copy")
+        .withColumn("_copy", F.explode("_copies"))
+        .drop("_taken", "_copies", "_copy")
     )

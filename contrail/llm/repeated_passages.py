@@ -13,15 +13,16 @@ least hash, so equal passages have equal anchors at equal places, and a passage
 repeat in blocks with the same anchor. Rounds are then bounded by the block, and blocks
 with different anchors are ordered in different tasks.
 
-1. Anchors of all texts meet by hash, packed in arrays; those in one document only drop out.
-2. The texts give the blocks around the others. Equal blocks count once, with their first
-   document.
+1. Anchors of all texts meet by hash, packed in arrays, each with a hash of its block. A
+   block that an earlier document has too is repeated as a whole, and needs no more work.
+2. The texts give the other blocks of anchors that stand in several different blocks.
 3. Each group of blocks is ordered column by column, which gives the first document of
    every passage.
-4. Documents collect the passages that an earlier one has, and lose the bytes under them.
+4. Documents collect the repeated runs found in both ways, and lose the bytes under them.
 
 Rules for odd input: a null text counts as an empty one; documents without an id lose
-nothing; rows that repeat an id are one document; an empty table gives an empty result.
+nothing; rows that repeat an id are taken for copies of one document; an empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -56,10 +57,11 @@ def _over_places(values: np.ndarray, best: np.ufunc) -> np.ndarray:
     return best(values[: len(values) - rest], values[rest:])
 
 
-def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places in ``data`` that are the anchor of a passage of their text, and their hashes."""
+def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places in ``data`` that are the anchor of a passage of their text, the hashes of the
+    anchors, and those of their blocks, as far as these lie in the text."""
     if len(data) < PASSAGE:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
     up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * up[:-1], out=sums[1:])
@@ -70,86 +72,106 @@ def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     padded = np.zeros(len(least) + 2 * (PLACES - 1), np.uint64)
     padded[PLACES - 1 : PLACES - 1 + len(least)] = least
     chosen = np.flatnonzero(_over_places(padded, np.maximum) == hashes)
-    return chosen, hashes[chosen]
+    row = np.searchsorted(starts, chosen, side="right") - 1
+    low, high = np.maximum(chosen - PLACES + 1, starts[row]), np.minimum(chosen + PASSAGE, starts[row + 1])
+    lengths = ((chosen - low) * BLOCK + high - chosen).astype(np.uint64)
+    return chosen, hashes[chosen], mix(mix((sums[high] - sums[low]) * down[low]) + lengths)
+
+
+def _dealt(hashes: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """The rows of ``columns``, packed into one row for each bucket of their hashes."""
+    bucket = (hashes >> np.uint64(32)).astype(np.int64) % buckets
+    order = np.argsort(bucket, kind="stable")
+    used, at = np.unique(bucket[order], return_index=True)
+    packs = [[part.tobytes() for part in np.split(c[order], at[1:])] if len(at) else [] for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), *[pa.array(p, pa.binary()) for p in packs]], ["bucket", *columns])
+
+
+def _unpacked(group: pa.Table, kinds: dict[str, type]) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(group[name].to_pylist()), kind) for name, kind in kinds.items()]
+
+
+def _per_document(docs: np.ndarray, values: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The documents, and for each the packed ``values`` that belong to it."""
+    order = np.argsort(docs, kind="stable")
+    found, at = np.unique(docs[order], return_index=True)
+    lists = [v.tobytes() for v in np.split(values[order], at[1:])] if len(found) else []
+    return pa.array(found, pa.int64()), pa.array(lists, pa.binary())
 
 
 def _anchor_rows(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, parts = batch.column(0).to_numpy(), []
             for first, _, data, starts in text_slices(batch.column(1)):
-                at, hashes = anchors(data, starts)
+                at, hashes, names = anchors(data, starts)
                 rows = np.searchsorted(starts, at, side="right") - 1
-                bucket = (hashes >> np.uint64(32)).astype(np.int64) % buckets
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
-                columns = [hashes, ids[first + rows], (at - starts[rows]).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(buckets)), *[pa.array([c[p].tobytes() for p in parts], pa.binary()) for c in columns]],
-                    ["bucket", "hashes", "docs", "places"],
-                )
+                parts.append((hashes, names, ids[first + rows], (at - starts[rows]).astype(np.int32)))
+            if parts:
+                hashes, names, docs, places = (np.concatenate(p) for p in zip(*parts))
+                # A bucket holds few enough anchors for the lower half of the hash.
+                yield _dealt(hashes, buckets, {"hashes": hashes.astype(np.uint32), "names": names, "docs": docs, "places": places})
 
     return run
 
 
-def _shared(group: pa.Table) -> pa.Table:
-    """Of the anchors of one bucket, those in several documents: their places per document."""
-    hashes, docs, places = (
-        np.frombuffer(b"".join(group[name].to_pylist()), kind)
-        for name, kind in (("hashes", np.uint64), ("docs", np.int64), ("places", np.int32))
-    )
-    order = np.lexsort((docs, hashes))
-    hashes, docs, places = hashes[order], docs[order], places[order]
-    heads = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
-    sizes = np.diff(np.append(heads, len(hashes)))
-    several = np.repeat(docs[heads] != docs[heads + sizes - 1], sizes)
-    docs, places = docs[several], places[several]
-    order = np.argsort(docs, kind="stable")
-    docs, places = docs[order], places[order]
-    found, at = np.unique(docs, return_index=True)
-    lists = [p.tobytes() for p in np.split(places, at[1:])] if len(found) else []
-    return pa.table({"of": pa.array(found, pa.int64()), "places": pa.array(lists, pa.binary())})
+def _met(group: pa.Table) -> pa.Table:
+    """Of the anchors of one bucket that several documents have: the spans of blocks that
+    an earlier document has too, and the places of other blocks that must be compared."""
+    hashes, names, docs, places = _unpacked(group, {"hashes": np.uint32, "names": np.uint64, "docs": np.int64, "places": np.int32})
+    order = np.argsort(hashes, kind="stable")
+    turn = np.append(True, np.diff(hashes[order]) != 0)[: len(order)]
+    heads = np.flatnonzero(turn)
+    sizes = np.diff(np.append(heads, len(order)))
+    own = docs[order]
+    several = np.minimum.reduceat(own, heads) != np.maximum.reduceat(own, heads) if len(heads) else np.empty(0, bool)
+    order = order[np.repeat(several, sizes)]
+    order = order[np.lexsort((docs[order], names[order], hashes[order]))]
+    hashes, names, docs, places = hashes[order], names[order], docs[order], places[order]
+
+    new_anchor = np.append(True, hashes[1:] != hashes[:-1])[: len(order)]
+    new_block = new_anchor | np.append(True, names[1:] != names[:-1])[: len(order)]
+    later = docs > docs[np.flatnonzero(new_block)][np.cumsum(new_block) - 1]
+    anchor = np.cumsum(new_anchor) - 1
+    asked = ~later & (np.bincount(anchor, new_block)[anchor] > 1)
+    spans = np.stack([places - PLACES + 1, places + PASSAGE], axis=1)
+    with_spans, spans = _per_document(docs[later], spans[later])
+    with_places, places = _per_document(docs[asked], places[asked])
+    return pa.table({
+        "of": pa.concat_arrays([with_spans, with_places]),
+        "spans": pa.concat_arrays([spans, pa.nulls(len(places), pa.binary())]),
+        "places": pa.concat_arrays([pa.nulls(len(spans), pa.binary()), places]),
+    })
+
+
+def _blocks(buckets: int):
+    """The blocks at the asked places. Each starts with two bytes that say how much of it
+    lies before and after the text."""
+    ahead = PLACES - 1
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for doc, text, lists in zip(*(column.to_pylist() for column in batch.columns)):
+                if not lists:
+                    continue
+                places = np.frombuffer(b"".join(lists), np.int32)
+                data = np.frombuffer(text, np.uint8)
+                places = places[places + ANCHOR <= len(data)].astype(np.int64)
+                padded = np.concatenate([np.zeros(ahead, np.uint8), data, np.zeros(PASSAGE, np.uint8)])
+                own = np.empty((len(places), BLOCK + 2), np.uint8)
+                own[:, 0] = np.maximum(0, ahead - places)
+                own[:, 1] = np.maximum(0, places + PASSAGE - len(data))
+                own[:, 2:] = np.lib.stride_tricks.sliding_window_view(padded, BLOCK)[places]
+                parts.append((own, np.full(len(own), doc), places.astype(np.int32)))
+            if parts:
+                blocks, docs, places = (np.concatenate(p) for p in zip(*parts))
+                hashes = np.zeros(len(blocks), np.uint64)
+                for column in range(ahead + 2, ahead + 2 + ANCHOR):
+                    hashes = mix(hashes + BYTE_VALUES[blocks[:, column]])
+                yield _dealt(hashes, buckets, {"blocks": blocks, "docs": docs, "places": places})
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of two kinds: each distinct block of a batch with its first document, and each
-    document with the names and places of its blocks. A block starts with two bytes that
-    say how much of it lies before and after the text."""
-    ahead = PLACES - 1
-    for batch in batches:
-        blocks, ids, listed, names_of, places_of = [], [], [], [], []
-        for doc, text, lists in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            places = np.frombuffer(b"".join(lists), np.int32).astype(np.int64)
-            data = np.frombuffer(text, np.uint8)
-            padded = np.concatenate([np.zeros(ahead, np.uint8), data, np.zeros(PASSAGE, np.uint8)])
-            own = np.empty((len(places), BLOCK + 2), np.uint8)
-            own[:, 0] = np.maximum(0, ahead - places)
-            own[:, 1] = np.maximum(0, places + PASSAGE - len(data))
-            own[:, 2:] = np.lib.stride_tricks.sliding_window_view(padded, BLOCK)[places]
-            blocks.append(own)
-            ids.append(np.full(len(own), doc))
-            listed.append(doc)
-            places_of.append(places.astype(np.int32).tobytes())
-        if not blocks:
-            continue
-        table, docs = np.concatenate(blocks), np.concatenate(ids)
-        names = np.zeros(len(table), np.uint64)
-        for column in range(BLOCK + 2):
-            names = mix(names + BYTE_VALUES[table[:, column]])
-        cuts = np.cumsum([len(b) for b in blocks])[:-1]
-        names_of = [n.tobytes() for n in np.split(names, cuts)]
-        order = np.lexsort((docs, names))
-        once = order[np.append(True, names[order][1:] != names[order][:-1])[: len(order)]]
-        nothing = pa.nulls
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs[once]), pa.array(names[once].view(np.int64)), pa.array([b.tobytes() for b in table[once]], pa.binary()), nothing(len(once), pa.binary()), nothing(len(once), pa.binary())],
-            ["doc", "name", "block", "names", "places"],
-        )
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(listed, pa.int64()), nothing(len(listed), pa.int64()), nothing(len(listed), pa.binary()), pa.array(names_of, pa.binary()), pa.array(places_of, pa.binary())],
-            ["doc", "name", "block", "names", "places"],
-        )
+    return run
 
 
 def _range_least(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -194,48 +216,42 @@ def first_documents(blocks: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 def _ordered(group: pa.Table) -> pa.Table:
-    """Runs of passages of each block that share their first document."""
-    blocks = np.frombuffer(b"".join(group["block"].to_pylist()), np.uint8).reshape(-1, BLOCK + 2)
-    first = first_documents(blocks, group["doc"].to_numpy())
-    turn = np.ones(first.shape, bool)
-    turn[:, 1:] = first[:, 1:] != first[:, :-1]
-    rows, low = np.nonzero(turn)
-    high = np.append(low[1:], 0)
-    high[np.append(rows[1:] != rows[:-1], True)] = PLACES
-    some = first[rows, low] < np.iinfo(np.int64).max
-    rows, low, high = rows[some], low[some], high[some]
-    names = group["name"].to_numpy()
-    return pa.table({"of": names[rows], "first": first[rows, low], "low": low.astype(np.int32), "high": high.astype(np.int32)})
-
-
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        names = [np.frombuffer(n, np.int64) for n in batch.column(1).to_pylist()]
-        places = [np.frombuffer(p, np.int32) for p in batch.column(2).to_pylist()]
-        docs = np.repeat(batch.column(0).to_numpy(), [len(n) for n in names])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs), pa.array(np.concatenate(names)), pa.array(np.concatenate(places))], ["doc", "name", "place"]
-        )
+    """The spans of passages in the blocks of a group that an earlier document has too."""
+    blocks, docs, places = _unpacked(group, {"blocks": np.uint8, "docs": np.int64, "places": np.int32})
+    first = first_documents(blocks.reshape(-1, BLOCK + 2), docs)
+    repeated = np.zeros((len(docs), PLACES + 2), np.int8)
+    repeated[:, 1:-1] = first < docs[:, None]
+    turns = np.diff(repeated, axis=1)
+    (rows, low), (_, end) = np.nonzero(turns == 1), np.nonzero(turns == -1)
+    begin = places[rows] - PLACES + 1
+    spans = np.stack([begin + low, begin + end - 1 + PASSAGE], axis=1).astype(np.int32)
+    found, spans = _per_document(docs[rows], spans)
+    return pa.table({"of": found, "spans": spans})
+
+
+def _merged(lists: list[bytes] | None, length: int) -> list[tuple[int, int]]:
+    """The maximal runs that the packed spans cover in a text."""
+    spans = np.frombuffer(b"".join(lists or ()), np.int32).reshape(-1, 2).clip(0, length)
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    low, high = spans[:, 0], np.maximum.accumulate(spans[:, 1])
+    new = np.flatnonzero(np.append(True, low[1:] > high[:-1])[: len(low)])
+    return list(zip(low[new].tolist(), high[np.append(new[1:], len(low)) - 1].tolist())) if len(low) else []
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the bytes between the listed bounds, and the runs that went."""
+    """Texts without the bytes under their spans, and the runs that went."""
     for batch in batches:
-        kept, removed, runs = [], [], []
-        for text, bounds in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            pieces, at, count = [], 0, 0
-            for low, high in sorted((b["low"], b["high"]) for b in bounds or ()):
-                if low > at or not count:
-                    pieces.append(text[at:low])
-                    count += 1
-                at = max(at, high)
-            kept.append(b"".join([*pieces, text[at:]]))
-            removed.append(len(text) - len(kept[-1]))
-            runs.append(count)
-        sizes = [len(k) + r for k, r in zip(kept, removed)]
+        kept, sizes, runs = [], [], []
+        for text, lists in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            removed = _merged(lists, len(text))
+            edges = [0, *[edge for run in removed for edge in run], len(text)]
+            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            sizes.append(len(text))
+            runs.append(len(removed))
+        removed = [size - len(k) for size, k in zip(sizes, kept)]
         digests = [hashlib.sha256(k).hexdigest() for k in kept]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *[pa.array(c, pa.int64()) for c in (sizes, removed, runs)], pa.array(digests), pa.array(kept, pa.binary())],
+            [batch.column(0), *[pa.array(c, pa.int64()) for c in (sizes, removed, runs)], pa.array(digests, pa.string()), pa.array(kept, pa.binary())],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
         )
 
@@ -244,35 +260,26 @@ def without_repeated_passages(docs: DataFrame, per_bucket: int = PER_BUCKET) ->
     """One row per document: the bytes it had, how many were removed in how many runs, and
     what is ``kept``, as bytes of UTF-8, with its SHA-256."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    known = texts.where("doc_id is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // per_bucket + 1
 
-    places = (
-        known.mapInArrow(_anchor_rows(buckets), "bucket long, hashes binary, docs binary, places binary")
-        .groupBy("bucket").applyInArrow(_shared, "of long, places binary")
-        .groupBy("of").agg(F.collect_list("places").alias("places"))
-    )
-    found = stored(
-        known.join(places, F.col("doc_id") == F.col("of"))
-        .select("doc_id", F.col("text").cast("binary"), "places")
-        .mapInArrow(_blocks, "doc long, name long, block binary, names binary, places binary")
+    met = stored(
+        texts.where("doc_id is not null")
+        .mapInArrow(_anchor_rows(buckets), "bucket long, hashes binary, names binary, docs binary, places binary")
+        .groupBy("bucket").applyInArrow(_met, "of long, spans binary, places binary")
     )
-    anchor = F.xxhash64(F.substring("block", PLACES + 2, ANCHOR))
-    first = (
-        found.where("block is not null").groupBy("name").agg(F.min("doc").alias("doc"), F.first("block").alias("block"))
-        .groupBy(F.pmod(anchor, F.lit(4 * buckets)).alias("bucket"))
-        .applyInArrow(_ordered, "of long, first long, low int, high int")
-    )
-    bounds = (
-        found.where("names is not null").select("doc", "names", "places")
-        .mapInArrow(_occurrences, "doc long, name long, place int")
-        .join(first, (F.col("name") == F.col("of")) & (F.col("first") < F.col("doc")))
-        .select("doc", (F.col("place") + F.col("low") - (PLACES - 1)).alias("low"), (F.col("place") + F.col("high") - PLACES + PASSAGE).alias("high"))
-        .groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("bounds"))
+
+    def with_texts(rows: DataFrame, column: str) -> DataFrame:
+        """All texts with the lists of their document. Both uses share one shuffle of the texts."""
+        lists = rows.groupBy("of").agg(F.collect_list(column).alias(column))
+        return texts.join(lists, F.col("doc_id") == F.col("of"), "left").select("doc_id", F.col("text").cast("binary"), column)
+
+    compared = (
+        with_texts(met.where("places is not null"), "places")
+        .mapInArrow(_blocks(buckets), "bucket long, blocks binary, docs binary, places binary")
+        .groupBy("bucket").applyInArrow(_ordered, "of long, spans binary")
     )
-    return (
-        texts.join(bounds, F.col("doc_id") == F.col("doc"), "left")
-        .select("doc_id", F.col("text").cast("binary"), "bounds")
-        .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    spans = met.where("spans is not null").select("of", "spans").union(compared)
+    return with_texts(spans, "spans").mapInArrow(
+        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

@@ -91,12 +91,18 @@ def _unpacked(group: pa.Table, kinds: dict[str, type]) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(group[name].to_pylist()), kind) for name, kind in kinds.items()]
 
 
-def _per_document(docs: np.ndarray, values: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """The documents, and for each the packed ``values`` that belong to it."""
+def _by_document(docs: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """``values`` and the documents they belong to, packed by buckets of documents."""
+    return _dealt(mix(docs.view(np.uint64)), buckets, {"docs": docs, "values": values})
+
+
+def _collected(group: pa.Table) -> pa.Table:
+    """One row per document of a bucket, with all its values."""
+    docs, values = _unpacked(group, {"docs": np.int64, "values": np.int32})
     order = np.argsort(docs, kind="stable")
     found, at = np.unique(docs[order], return_index=True)
-    lists = [v.tobytes() for v in np.split(values[order], at[1:])] if len(found) else []
-    return pa.array(found, pa.int64()), pa.array(lists, pa.binary())
+    lists = np.split(values.reshape(len(docs), -1)[order], at[1:])
+    return pa.table({"of": found, "values": pa.array([v.tobytes() for v in lists], pa.binary())})
 
 
 def _anchor_rows(buckets: int):
@@ -115,33 +121,35 @@ def _anchor_rows(buckets: int):
     return run
 
 
-def _met(group: pa.Table) -> pa.Table:
-    """Of the anchors of one bucket that several documents have: the spans of blocks that
-    an earlier document has too, and the places of other blocks that must be compared."""
-    hashes, names, docs, places = _unpacked(group, {"hashes": np.uint32, "names": np.uint64, "docs": np.int64, "places": np.int32})
-    order = np.argsort(hashes, kind="stable")
-    turn = np.append(True, np.diff(hashes[order]) != 0)[: len(order)]
-    heads = np.flatnonzero(turn)
-    sizes = np.diff(np.append(heads, len(order)))
-    own = docs[order]
-    several = np.minimum.reduceat(own, heads) != np.maximum.reduceat(own, heads) if len(heads) else np.empty(0, bool)
-    order = order[np.repeat(several, sizes)]
-    order = order[np.lexsort((docs[order], names[order], hashes[order]))]
-    hashes, names, docs, places = hashes[order], names[order], docs[order], places[order]
-
-    new_anchor = np.append(True, hashes[1:] != hashes[:-1])[: len(order)]
-    new_block = new_anchor | np.append(True, names[1:] != names[:-1])[: len(order)]
-    later = docs > docs[np.flatnonzero(new_block)][np.cumsum(new_block) - 1]
-    anchor = np.cumsum(new_anchor) - 1
-    asked = ~later & (np.bincount(anchor, new_block)[anchor] > 1)
-    spans = np.stack([places - PLACES + 1, places + PASSAGE], axis=1)
-    with_spans, spans = _per_document(docs[later], spans[later])
-    with_places, places = _per_document(docs[asked], places[asked])
-    return pa.table({
-        "of": pa.concat_arrays([with_spans, with_places]),
-        "spans": pa.concat_arrays([spans, pa.nulls(len(places), pa.binary())]),
-        "places": pa.concat_arrays([pa.nulls(len(spans), pa.binary()), places]),
-    })
+def _met(buckets: int):
+    def run(group: pa.Table) -> pa.Table:
+        """Of the anchors of one bucket that several documents have: the spans of blocks
+        that an earlier document has too, and, ``asked``, the places of other blocks that
+        must be compared."""
+        hashes, names, docs, places = _unpacked(group, {"hashes": np.uint32, "names": np.uint64, "docs": np.int64, "places": np.int32})
+        order = np.argsort(hashes, kind="stable")
+        turn = np.append(True, np.diff(hashes[order]) != 0)[: len(order)]
+        heads = np.flatnonzero(turn)
+        sizes = np.diff(np.append(heads, len(order)))
+        own = docs[order]
+        several = np.minimum.reduceat(own, heads) != np.maximum.reduceat(own, heads) if len(heads) else np.empty(0, bool)
+        order = order[np.repeat(several, sizes)]
+        order = order[np.lexsort((docs[order], names[order], hashes[order]))]
+        hashes, names, docs, places = hashes[order], names[order], docs[order], places[order]
+
+        new_anchor = np.append(True, hashes[1:] != hashes[:-1])[: len(order)]
+        new_block = new_anchor | np.append(True, names[1:] != names[:-1])[: len(order)]
+        later = docs > docs[np.flatnonzero(new_block)][np.cumsum(new_block) - 1]
+        anchor = np.cumsum(new_anchor) - 1
+        asked = ~later & (np.bincount(anchor, new_block)[anchor] > 1)
+        spans = np.stack([places - PLACES + 1, places + PASSAGE], axis=1)
+        found = _by_document(docs[later], spans[later], buckets), _by_document(docs[asked], places[asked], buckets)
+        return pa.concat_tables(
+            pa.Table.from_batches([part]).append_column("asked", pa.array([kind] * len(part), pa.bool_()))
+            for kind, part in zip((False, True), found)
+        )
+
+    return run
 
 
 def _blocks(buckets: int):
@@ -152,10 +160,10 @@ def _blocks(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for doc, text, lists in zip(*(column.to_pylist() for column in batch.columns)):
-                if not lists:
+            for doc, text, asked in zip(*(column.to_pylist() for column in batch.columns)):
+                if asked is None:
                     continue
-                places = np.frombuffer(b"".join(lists), np.int32)
+                places = np.frombuffer(asked, np.int32)
                 data = np.frombuffer(text, np.uint8)
                 places = places[places + ANCHOR <= len(data)].astype(np.int64)
                 padded = np.concatenate([np.zeros(ahead, np.uint8), data, np.zeros(PASSAGE, np.uint8)])
@@ -215,23 +223,25 @@ def first_documents(blocks: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return first
 
 
-def _ordered(group: pa.Table) -> pa.Table:
-    """The spans of passages in the blocks of a group that an earlier document has too."""
-    blocks, docs, places = _unpacked(group, {"blocks": np.uint8, "docs": np.int64, "places": np.int32})
-    first = first_documents(blocks.reshape(-1, BLOCK + 2), docs)
-    repeated = np.zeros((len(docs), PLACES + 2), np.int8)
-    repeated[:, 1:-1] = first < docs[:, None]
-    turns = np.diff(repeated, axis=1)
-    (rows, low), (_, end) = np.nonzero(turns == 1), np.nonzero(turns == -1)
-    begin = places[rows] - PLACES + 1
-    spans = np.stack([begin + low, begin + end - 1 + PASSAGE], axis=1).astype(np.int32)
-    found, spans = _per_document(docs[rows], spans)
-    return pa.table({"of": found, "spans": spans})
+def _ordered(buckets: int):
+    def run(group: pa.Table) -> pa.Table:
+        """The spans of passages in the blocks of a group that an earlier document has too."""
+        blocks, docs, places = _unpacked(group, {"blocks": np.uint8, "docs": np.int64, "places": np.int32})
+        first = first_documents(blocks.reshape(-1, BLOCK + 2), docs)
+        repeated = np.zeros((len(docs), PLACES + 2), np.int8)
+        repeated[:, 1:-1] = first < docs[:, None]
+        turns = np.diff(repeated, axis=1)
+        (rows, low), (_, end) = np.nonzero(turns == 1), np.nonzero(turns == -1)
+        begin = places[rows] - PLACES + 1
+        spans = np.stack([begin + low, begin + end - 1 + PASSAGE], axis=1).astype(np.int32)
+        return pa.Table.from_batches([_by_document(docs[rows], spans, buckets)])
+
+    return run
 
 
-def _merged(lists: list[bytes] | None, length: int) -> list[tuple[int, int]]:
+def _merged(packed: bytes | None, length: int) -> list[tuple[int, int]]:
     """The maximal runs that the packed spans cover in a text."""
-    spans = np.frombuffer(b"".join(lists or ()), np.int32).reshape(-1, 2).clip(0, length)
+    spans = np.frombuffer(packed or b"", np.int32).reshape(-1, 2).clip(0, length)
     spans = spans[np.argsort(spans[:, 0], kind="stable")]
     low, high = spans[:, 0], np.maximum.accumulate(spans[:, 1])
     new = np.flatnonzero(np.append(True, low[1:] > high[:-1])[: len(low)])
@@ -242,8 +252,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the bytes under their spans, and the runs that went."""
     for batch in batches:
         kept, sizes, runs = [], [], []
-        for text, lists in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            removed = _merged(lists, len(text))
+        for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            removed = _merged(spans, len(text))
             edges = [0, *[edge for run in removed for edge in run], len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             sizes.append(len(text))
@@ -266,20 +276,20 @@ def without_repeated_passages(docs: DataFrame, per_bucket: int = PER_BUCKET) ->
     met = stored(
         texts.where("doc_id is not null")
         .mapInArrow(_anchor_rows(buckets), "bucket long, hashes binary, names binary, docs binary, places binary")
-        .groupBy("bucket").applyInArrow(_met, "of long, spans binary, places binary")
+        .groupBy("bucket").applyInArrow(_met(buckets), "bucket long, docs binary, values binary, asked boolean")
     )
 
-    def with_texts(rows: DataFrame, column: str) -> DataFrame:
-        """All texts with the lists of their document. Both uses share one shuffle of the texts."""
-        lists = rows.groupBy("of").agg(F.collect_list(column).alias(column))
-        return texts.join(lists, F.col("doc_id") == F.col("of"), "left").select("doc_id", F.col("text").cast("binary"), column)
+    def with_texts(found: DataFrame) -> DataFrame:
+        """All texts with the values of their document. Both uses share one shuffle of the texts."""
+        values = found.groupBy("bucket").applyInArrow(_collected, "of long, values binary")
+        return texts.join(values, F.col("doc_id") == F.col("of"), "left").select("doc_id", F.col("text").cast("binary"), "values")
 
     compared = (
-        with_texts(met.where("places is not null"), "places")
+        with_texts(met.where("asked").drop("asked"))
         .mapInArrow(_blocks(buckets), "bucket long, blocks binary, docs binary, places binary")
-        .groupBy("bucket").applyInArrow(_ordered, "of long, spans binary")
+        .groupBy("bucket").applyInArrow(_ordered(buckets), "bucket long, docs binary, values binary")
     )
-    spans = met.where("spans is not null").select("of", "spans").union(compared)
-    return with_texts(spans, "spans").mapInArrow(
+    spans = met.where("not asked").drop("asked").union(compared)
+    return with_texts(spans).mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

@@ -214,6 +214,8 @@ def near_duplicates(docs: DataFrame, params: NearParams = NearParams()) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, params: NearParams = NearParams()) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
+    """One document of each group of near duplicates, with all its columns. Rows that repeat
+    an id count as one document; all rows without an id stay."""
     kept = near_duplicates(docs, params).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    known = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    return known.union(docs.where("doc_id is null"))

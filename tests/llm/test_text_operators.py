@@ -9,7 +9,7 @@ import pytest
 
 from contrail.llm.components import components
 from contrail.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode, without_duplicates
-from contrail.llm.near_dedup import NearParams, near_duplicates
+from contrail.llm.near_dedup import NearParams, near_duplicates, without_near_duplicates
 from contrail.llm.quality_rules import quality_rules
 from contrail.llm.repeated_passages import PASSAGE, without_repeated_passages
 
@@ -79,6 +79,13 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert {r["doc_id"]: r["n_shingles"] for r in got} == {i: len(s) for i, s in sets.items()}
 
 
+def test_one_near_duplicate_stays_and_so_do_rows_without_id(spark):
+    same = "one two three four five six seven eight"
+    rows = [(2, same, "a"), (1, same, "b"), (None, same, "c"), (None, "", "d"), (3, None, "e"), (4, "nine", "f"), (4, "nine", "f")]
+    got = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, label string")).collect()
+    assert sorted(r["label"] for r in got) == ["b", "c", "d", "e", "f"]
+
+
 def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(20)] + [(31, 30), (30, 32), (32, 31), (40, 40)]
     got = {r[0]: r[1] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

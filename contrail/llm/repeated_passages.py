@@ -45,7 +45,10 @@ ANCHOR = 20
 PLACES = PASSAGE - ANCHOR + 1
 BLOCK = PASSAGE + PLACES - 1
 #: Bytes of text whose anchors meet in one task.
-PER_BUCKET = 32 << 20
+PER_BUCKET = 16 << 20
+#: Bytes of text whose anchors are found at a time, and such slices that are packed together.
+SLICE = 1 << 19
+SLICES = 16
 
 
 def _over_places(values: np.ndarray, best: np.ufunc) -> np.ndarray:
@@ -109,14 +112,15 @@ def _anchor_rows(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, parts = batch.column(0).to_numpy(), []
-            for first, _, data, starts in text_slices(batch.column(1)):
+            for first, last, data, starts in text_slices(batch.column(1), SLICE):
                 at, hashes, names = anchors(data, starts)
                 rows = np.searchsorted(starts, at, side="right") - 1
                 parts.append((hashes, names, ids[first + rows], (at - starts[rows]).astype(np.int32)))
-            if parts:
-                hashes, names, docs, places = (np.concatenate(p) for p in zip(*parts))
-                # A bucket holds few enough anchors for the lower half of the hash.
-                yield _dealt(hashes, buckets, {"hashes": hashes.astype(np.uint32), "names": names, "docs": docs, "places": places})
+                if len(parts) == SLICES or last == len(batch):
+                    hashes, names, docs, places = (np.concatenate(p) for p in zip(*parts))
+                    parts = []
+                    # A bucket holds few enough anchors for the lower half of the hash.
+                    yield _dealt(hashes, buckets, {"hashes": hashes.astype(np.uint32), "names": names, "docs": docs, "places": places})
 
     return run
 

@@ -2,8 +2,10 @@
 
 Fixed cutoffs suit one kind of text and reject another: a share of symbols that is
 odd in news is normal in code. Here each language and source gets its own limits,
-read from mergeable quantile sketches of its documents, and a document is rejected
-when it lies far above what is usual for its own group.
+read from mergeable quantile sketches of its distinct texts, and a document is rejected
+when it lies far above what is usual for its own group. Usual is what the lower half of
+the texts shows, so junk moves the limits little until it makes up half of them, and
+copies of one text weigh no more than the text itself.
 
 Everything runs in Spark's built-in functions.
 
@@ -33,8 +35,9 @@ class RuleParams:
     """``min_words`` and ``max_repeated_percent``: the base rule.
     ``spreads``: how many interquartile ranges above the upper
     quartile a share may lie. ``slack_*``: the least distance above the upper quartile
-    that counts as unusual, for groups whose documents are all alike. ``min_group``:
-    smaller groups use the merged sketches of their language."""
+    that counts as unusual, for groups whose documents are all alike. Both measures follow
+    from the median and the lower quartile, as if shares spread evenly around the median.
+    ``min_group``: groups with fewer distinct texts use the sketches of their language."""
 
     min_words: int = 10
     max_repeated_percent: int = 20
@@ -66,7 +69,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
             F.split(trimmed, "[ \t-\r]+", -1)))
         .withColumn("lines", lines)
         .select(
-            "doc_id", "lang", "source", "words",
+            "doc_id", "lang", "source", "words", F.xxhash64("text").alias("text_hash"),
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             _characters_in(SYMBOLS).alias("n_symbols"),
@@ -120,21 +123,23 @@ def _shares() -> dict[str, Column]:
 
 
 def limits(counts: DataFrame, params: RuleParams = RuleParams()) -> DataFrame:
-    """The highest usual share per language and source: the upper quartile plus some
-    interquartile ranges, from one quantile sketch per group. Sketches of a language's
-    sources merge into one that stands in for its small sources. One row per group."""
-    sketches = counts.groupBy("lang", "source").agg(
-        F.count("*").alias("size"),
-        *[F.kll_sketch_agg_double(share).alias(name) for name, share in _shares().items()],
+    """The highest usual share per language and source, from one quantile sketch per group
+    of its distinct texts. A sketch of a language's distinct texts stands in for its small
+    sources. One row per group."""
+    shares = counts.select("lang", "source", "text_hash", *[s.alias(name) for name, s in _shares().items()])
+    texts = shares.distinct()
+    sketches = texts.groupBy("lang", "source").agg(
+        F.count("*").alias("size"), *[F.kll_sketch_agg_double(name).alias(name) for name in _shares()]
     )
-    languages = sketches.groupBy("lang").agg(
-        *[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in _shares()]
+    languages = texts.drop("source").distinct().groupBy("lang").agg(
+        *[F.kll_sketch_agg_double(name).alias(f"all_{name}") for name in _shares()]
     )
     joined = sketches.withColumnRenamed("lang", "of").join(languages, F.col("of").eqNullSafe(F.col("lang")))
 
     def highest(name: str) -> Column:
         own = F.when(F.col("size") >= params.min_group, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
+        low, middle = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.5))
+        high = 2 * middle - low
         slack = getattr(params, f"slack_{name}")
         return high + F.greatest(params.spreads * (high - low), F.lit(slack))
 

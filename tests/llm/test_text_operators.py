@@ -123,6 +123,18 @@ def test_rule_counts_equal_brute_force(docs):
         assert row["base_failed"] == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
 
 
+def test_junk_does_not_raise_the_limits_of_its_group(spark):
+    # Made-up adverts: two thirds of one source are copies of one, in the other source all differ.
+    draw = random.Random(4)
+    plain = [" ".join("".join(draw.choices("abcde", k=5)) for _ in range(30)) for _ in range(300)]
+    rows = [(i, text, "en", "copies" if i % 2 else "varied") for i, text in enumerate(plain)]
+    rows += [(1000 + i, "buy now $$$$ " + " ".join(f"{c}$$$$" for c in "abcdefghijkl"), "en", "copies") for i in range(300)]
+    rows += [(2000 + i, " ".join(f"{w[:3]}$$$" for w in plain[i].split()), "en", "varied") for i in range(100)]
+    got = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(got) == len(rows) and not any(r["base_failed"] for r in got)
+    assert {r["doc_id"] for r in got if r["kept"]} == set(range(300))
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (exact_duplicates, near_duplicates, quality_rules, without_repeated_passages):

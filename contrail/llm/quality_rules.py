@@ -37,7 +37,8 @@ class RuleParams:
     quartile a share may lie. ``slack_*``: the least distance above the upper quartile
     that counts as unusual, for groups whose documents are all alike. Both measures follow
     from the median and the lower quartile, as if shares spread evenly around the median.
-    ``min_group``: groups with fewer distinct texts use the sketches of their language."""
+    ``min_group``: with fewer distinct texts, a group's quantiles count by their share of
+    this number, and those of its language make up the rest."""
 
     min_words: int = 10
     max_repeated_percent: int = 20
@@ -124,8 +125,8 @@ def _shares() -> dict[str, Column]:
 
 def limits(counts: DataFrame, params: RuleParams = RuleParams()) -> DataFrame:
     """The highest usual share per language and source, from one quantile sketch per group
-    of its distinct texts. A sketch of a language's distinct texts stands in for its small
-    sources. One row per group."""
+    of its distinct texts. The smaller a source is, the more it follows the sketch of its
+    language's distinct texts. One row per group."""
     shares = counts.select("lang", "source", "text_hash", *[s.alias(name) for name, s in _shares().items()])
     texts = shares.distinct()
     sketches = texts.groupBy("lang", "source").agg(
@@ -137,8 +138,12 @@ def limits(counts: DataFrame, params: RuleParams = RuleParams()) -> DataFrame:
     joined = sketches.withColumnRenamed("lang", "of").join(languages, F.col("of").eqNullSafe(F.col("lang")))
 
     def highest(name: str) -> Column:
-        own = F.when(F.col("size") >= params.min_group, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, middle = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.5))
+        own = F.least(F.col("size") / params.min_group, F.lit(1.0))
+        low, middle = (
+            own * F.kll_sketch_get_quantile_double(name, F.lit(q))
+            + (1 - own) * F.kll_sketch_get_quantile_double(f"all_{name}", F.lit(q))
+            for q in (0.25, 0.5)
+        )
         high = 2 * middle - low
         slack = getattr(params, f"slack_{name}")
         return high + F.greatest(params.spreads * (high - low), F.lit(slack))

@@ -135,6 +135,15 @@ def test_junk_does_not_raise_the_limits_of_its_group(spark):
     assert {r["doc_id"] for r in got if r["kept"]} == set(range(300))
 
 
+def test_a_source_just_under_the_full_size_has_nearly_its_own_limits(spark):
+    # Made-up texts: a small source of formulas in a language of plain prose.
+    words = [f"{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"]
+    rows = [(i, " ".join(words[(i * k) % 97] + "xy" for k in range(1, 21)), "en", "prose") for i in range(1, 400)]
+    rows += [(1000 + i, f"n{i:03} " + " ".join(f"{w}$$" for w in words[:20]), "en", "formulas") for i in range(99)]
+    got = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert sum(r["kept"] for r in got if r["doc_id"] >= 1000) == 99
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (exact_duplicates, near_duplicates, quality_rules, without_repeated_passages):

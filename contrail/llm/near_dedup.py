@@ -14,7 +14,7 @@ of 0.8, 25 bands of five miss one pair in 20,000.
 document is compared on its full shingle set with the centre it shares most buckets
 with; this joins most of each group of copies without comparing all pairs. Then every
 bucket that still holds several components compares the members outside its largest
-component with all others, in chunks. So each pair that shares a bucket ends up in one
+component with all others, block by block. So each pair that shares a bucket ends up in one
 component or has been compared.
 
 Rules for odd input: a null text has no shingles, and neither has one without words; such
@@ -30,7 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import components
@@ -41,7 +41,8 @@ from contrail.llm.text_arrays import distinct_in_rows, mix, shingles, text_slice
 @dataclass(frozen=True)
 class NearParams:
     """``width``: words in a shingle. ``percent``: least Jaccard similarity of a link.
-    ``bands`` of ``band_size`` sketch values. ``chunk``: documents compared in one task."""
+    ``bands`` of ``band_size`` sketch values. ``chunk``: documents in a block; one task
+    compares two blocks."""
 
     width: int = 5
     percent: int = 80
@@ -143,18 +144,44 @@ def _similar(percent: int):
     return compare
 
 
-def _links(members: DataFrame, sets: DataFrame, params: NearParams) -> DataFrame:
-    """Links in groups of ``members(group, member, label, probe)``. A large group is cut
-    into chunks, each of which gets all the probes."""
-    sizes = members.groupBy(F.col("group").alias("of")).agg(F.ceil(F.count("*") / params.chunk).cast("int").alias("chunks"))
-    own = F.array(F.pmod(F.hash("member"), F.col("chunks")))
-    dealt = members.join(sizes, F.col("group") == F.col("of")).withColumn(
-        "chunk", F.explode(F.when(F.col("probe"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(own))
+def in_blocks(members: DataFrame, chunk: int) -> DataFrame:
+    """Deals ``members(group, member, label, probe)`` to cells ``(group, row, column)`` of
+    about two blocks of ``chunk`` members each, so that every probe meets every other
+    member of its group in some cell where one of the two is a probe.
+
+    A row is a block of probes. Its columns are the blocks of other members, then the later
+    blocks of probes, which are no probes there."""
+    sizes = members.groupBy(F.col("group").alias("of")).agg(
+        F.ceil(F.count_if("probe") / chunk).cast("int").alias("rows"),
+        F.greatest(F.ceil(F.count_if(~F.col("probe")) / chunk), F.lit(1)).cast("int").alias("columns"),
     )
+
+    def cell(row: Column, column: Column, probe: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), probe.alias("probe"))
+
+    rows, columns = (F.sequence(F.lit(0), F.col(c) - 1) for c in ("rows", "columns"))
+    own = F.col("own")
+    as_probe = F.concat(
+        F.transform(columns, lambda c: cell(own, c, F.lit(True))),
+        F.transform(
+            F.filter(rows, lambda r: r != own),
+            lambda r: cell(F.least(r, own), F.col("columns") + F.greatest(r, own), own < r),
+        ),
+    )
+    return (
+        members.join(sizes, F.col("group") == F.col("of"))
+        .withColumn("own", F.pmod(F.hash("member"), F.when(F.col("probe"), F.col("rows")).otherwise(F.col("columns"))))
+        .withColumn("cell", F.explode(F.when(F.col("probe"), as_probe).otherwise(F.transform(rows, lambda r: cell(r, own, F.lit(False))))))
+        .select("group", "member", "label", "cell.*")
+    )
+
+
+def _links(members: DataFrame, sets: DataFrame, params: NearParams) -> DataFrame:
+    """Links in groups of ``members(group, member, label, probe)``."""
     return (
-        dealt.join(sets, F.col("member") == F.col("id"))
-        .select("group", "chunk", "id", "label", "probe", "shingles")
-        .groupBy("group", "chunk")
+        in_blocks(members, params.chunk).join(sets, F.col("member") == F.col("id"))
+        .select("group", "row", "column", "id", "label", "probe", "shingles")
+        .groupBy("group", "row", "column")
         .applyInArrow(_similar(params.percent), "a long, b long")
     )
 

@@ -9,7 +9,7 @@ import pytest
 
 from contrail.llm.components import components
 from contrail.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode, without_duplicates
-from contrail.llm.near_dedup import NearParams, near_duplicates, without_near_duplicates
+from contrail.llm.near_dedup import NearParams, in_blocks, near_duplicates, without_near_duplicates
 from contrail.llm.quality_rules import quality_rules
 from contrail.llm.repeated_passages import PASSAGE, without_repeated_passages
 
@@ -86,6 +86,18 @@ def test_one_near_duplicate_stays_and_so_do_rows_without_id(spark):
     assert sorted(r["label"] for r in got) == ["b", "c", "d", "e", "f"]
 
 
+def test_probes_meet_all_members_in_small_blocks(spark):
+    members = [(1, i, i, i % 4 > 0) for i in range(400)] + [(2, 0, 0, True), (2, 1, 1, False), (3, 5, 5, True), (3, 6, 6, True)]
+    cells = {}
+    for r in in_blocks(spark.createDataFrame(members, "group long, member long, label long, probe boolean"), 20).collect():
+        cells.setdefault((r["group"], r["row"], r["column"]), []).append((r["member"], r["probe"]))
+    assert max(map(len, cells.values())) < 100
+    met = {(g, *sorted((a, b))) for (g, *_), own in cells.items() for a, probe in own if probe for b, _ in own if a != b}
+    assert met == {
+        (g, a, b) for g, a, _, p in members for h, b, _, q in members if g == h and a < b and (p or q)
+    }
+
+
 def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(20)] + [(31, 30), (30, 32), (32, 31), (40, 40)]
     got = {r[0]: r[1] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.storage import stored
+from contrail.llm.storage import row_key, stored
 
 #: Fingerprints that one owner compares, at eight bytes each.
 PER_OWNER = 4_000_000
@@ -150,6 +150,9 @@ def exact_duplicates(docs: DataFrame, per_owner: int = PER_OWNER) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, each once, with all their columns."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each text, with all its columns, whether or not ids are missing or
+    shared by different texts."""
+    keyed = docs.withColumn("_row", row_key(docs))
+    judged = exact_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    kept = judged.where("kept").select(F.col("doc_id").alias("_kept"))
+    return keyed.join(kept, F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"]).drop("_row")

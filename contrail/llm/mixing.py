@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.storage import WHITE_SPACE, numbered, stored
+from contrail.llm.storage import WHITE_SPACE, numbered, row_key, stored
 
 #: Weights of the sources in code point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -116,12 +116,17 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 7) ->
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 7) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, with all its columns."""
-    taken = mixed(docs, weights, seed).where("copies > 0").select(
-        F.col("doc_id").alias("_taken"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("_copies")
+    """The mixed corpus: every document as often as the mix takes it, with all its columns.
+    Ids may be missing or shared; rows that agree in all columns come as often as the mix
+    takes them together."""
+    keyed = docs.withColumn("_row", row_key(docs))
+    drawn = mixed(keyed.select(F.col("_row").alias("doc_id"), "text", "source"), weights, seed)
+    taken = drawn.where("copies > 0").groupBy(F.col("doc_id").alias("_taken")).agg(
+        F.sequence(F.lit(1), F.sum("copies").cast("int")).alias("_copies")
     )
     return (
-        docs.join(taken, F.col("doc_id") == F.col("_taken"))
+        keyed.join(taken, F.col("_row") == F.col("_taken"))
+        .dropDuplicates(["_row"])
         .withColumn("_copy", F.explode("_copies"))
-        .drop("_taken", "_copies", "_copy")
+        .drop("_row", "_taken", "_copies", "_copy")
     )

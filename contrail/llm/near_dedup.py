@@ -242,7 +242,14 @@ def near_duplicates(docs: DataFrame, params: NearParams = NearParams()) -> DataF
 
 def without_near_duplicates(docs: DataFrame, params: NearParams = NearParams()) -> DataFrame:
     """One document of each group of near duplicates, with all its columns. Rows that repeat
-    an id count as one document; all rows without an id stay."""
-    kept = near_duplicates(docs, params).where("kept").select(F.col("doc_id").alias("_kept"))
-    known = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    id and text count as one document, different texts with one id as several; all rows
+    without an id stay. The smallest id of a group stays."""
+    keyed = docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
+    grouped = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), params)
+    ids = keyed.select(F.col("_row").alias("_of"), F.col("doc_id").alias("_id"))
+    kept = (
+        grouped.join(ids, F.col("doc_id") == F.col("_of")).groupBy("component_id")
+        .agg(F.min(F.struct("_id", "_of"))["_of"].alias("_kept")).select("_kept")
+    )
+    known = keyed.join(kept, F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"]).drop("_row")
     return known.union(docs.where("doc_id is null"))

@@ -36,6 +36,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def row_key(rows: DataFrame) -> Column:
+    """A key that tells rows apart even if they share a ``doc_id`` or have none. It sorts as
+    the ids do. Rows that agree in all columns have one key; maps cannot be hashed and are
+    left out."""
+    names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    values = [F.col("`" + name.replace("`", "``") + "`") for name in names]
+    return F.struct("doc_id", F.xxhash64(*values).alias("long"), F.hash(*values).alias("short"))
+
+
 def numbered(rows: DataFrame, group: str, order: list[Column | str], into: str) -> DataFrame:
     """``rows`` with their position from 0 within ``group``, in the given order.
 

@@ -9,8 +9,9 @@ import pytest
 
 from contrail.llm.components import components
 from contrail.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode, without_duplicates
+from contrail.llm.mixing import mix
 from contrail.llm.near_dedup import NearParams, in_blocks, near_duplicates, without_near_duplicates
-from contrail.llm.quality_rules import quality_rules
+from contrail.llm.quality_rules import quality_rules, without_rejected
 from contrail.llm.repeated_passages import PASSAGE, without_repeated_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, member long"
@@ -98,6 +99,16 @@ def test_probes_meet_all_members_in_small_blocks(spark):
     }
 
 
+def test_no_text_is_lost_when_ids_are_missing_or_shared(spark):
+    texts = [" ".join(f"{chr(97 + i)}{chr(97 + k)}" for k in range(20)) for i in range(6)]
+    ids = [None, None, 7, 7, 7, 8]
+    rows = [(i, t, "en", "web") for i, t in zip(ids, texts)]
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    junk = [(7, "too short", "en", "web"), (None, "short", "en", "web")]
+    for operator, more in ((without_rejected, junk), (without_duplicates, rows[:3]), (without_near_duplicates, rows[2:4]), (mix, [])):
+        assert sorted(r["text"] for r in operator(table(rows + more)).collect()) == texts, operator
+
+
 def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(20)] + [(31, 30), (30, 32), (32, 31), (40, 40)]
     got = {r[0]: r[1] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -9,7 +9,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import exact_dedup, language, main_text, mixing, near_dedup, packing, preference, sharding
+from contrail.llm import (
+    chat_format, conversation_repair, exact_dedup, language, main_text, mixing, near_dedup, packing, periodic_runs, preference,
+    sharding,
+)
 from contrail.llm import quality_rules as rules
 from contrail.llm import repeated_passages as repeats
 from contrail.llm.storage import read_table
@@ -86,3 +89,52 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses to passages of earlier ones."""
     return repeats.without_repeated_passages(read_table(spark, folder, "documents")).drop("kept")
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Formats the chats of ``records`` and reads them back: for every conversation its
+    turns, the text under its loss mask and its length, as counts and checksums."""
+    chats = chat_format.formatted_chats(records).withColumns(
+        {"turns": chat_format.read_turns(F.col("formatted")), "learned": F.array_join(chat_format.read_loss(F.col("formatted"), F.col("loss")), "")}
+    )
+    said = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return chats.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def repair_digests(turns: DataFrame) -> DataFrame:
+    """For every conversation of ``turns``, its faults by kind, the cost and letters of the
+    edits that repair it, and a checksum of the repaired text."""
+    edited = conversation_repair.repaired_turns(turns)
+    faults = [F.count_if(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")]
+    repaired = F.when(F.col("edit") != "D", F.concat("role", F.lit(":"), "text"))
+    parts = edited.groupBy("conv_id").agg(
+        F.sum("gap").alias("gaps"), *faults, F.count_if("illegal").alias("illegal"), F.sum("cost").alias("cost"),
+        F.sort_array(F.collect_list(F.struct("place", "edit", repaired.alias("said")))).alias("edits"),
+    )
+    return parts.select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost",
+        F.array_join("edits.edit", "").alias("audit"), F.sha2(F.array_join("edits.said", "\n"), 256).alias("repaired_sha256"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For every document of ``docs``, its number of periodic runs, the one with the most
+    periods, and checksums of all runs and of the text without the repeats."""
+    found = periodic_runs.periodic_runs(docs)
+
+    def better(a: Column, b: Column) -> Column:
+        """Lengths over periods are compared crosswise, so exactly; runs come by start, then
+        period, so the first of equals stays."""
+        return F.when(a.isNull() | (b["length"] * a["period"] > a["length"] * b["period"]), b).otherwise(a)
+
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", *[run[k].cast("string") for k in ("start", "length", "period")]), F.lit("\n")))
+    return found.withColumn("most", F.aggregate("runs", none, better)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.*",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.storage import row_key, stored
+from contrail.llm.storage import keyed, stored
 
 #: Fingerprints that one owner compares, at eight bytes each.
 PER_OWNER = 4_000_000
@@ -152,7 +152,7 @@ def exact_duplicates(docs: DataFrame, per_owner: int = PER_OWNER) -> DataFrame:
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each text, with all its columns, whether or not ids are missing or
     shared by different texts."""
-    keyed = docs.withColumn("_row", row_key(docs))
-    judged = exact_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
-    kept = judged.where("kept").select(F.col("doc_id").alias("_kept"))
-    return keyed.join(kept, F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    rows = keyed(docs)
+    judged = exact_duplicates(rows.select(F.col("row").alias("doc_id"), "values.text"))
+    kept = judged.where("kept").select(F.col("doc_id").alias("kept"))
+    return rows.join(kept, F.col("row") == F.col("kept"), "left_semi").dropDuplicates(["row"]).select("values.*")

@@ -10,7 +10,8 @@ Potentials are fitted on labelled pages.
 
 Rules for odd input: a null page counts as an empty one and has no text; broken markup is
 read as browsers do in the common cases (unclosed paragraphs and list items, end tags
-without a start); repeated rows are read one by one; an empty table gives an empty result.
+without a start), and a tag that is not finished ends before the next one, so that a page is
+passed over once; repeated rows are read one by one; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,13 +28,17 @@ from pyspark.sql import functions as F
 
 from contrail.llm.labelled_pages import PAGES
 
-#: A comment or declaration, or a tag whose quoted values may hold any sign.
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: Where a comment, a declaration or a tag begins, and what a tag may hold between quotes.
+_MARKUP = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/<>]*))")
+_UNQUOTED = re.compile(r"""[^<>"']*""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _LABEL = re.compile(r'data-label="(\w+)"')
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("script style noscript template textarea title svg iframe select option button".split())
+#: No text in these, however deep, is seen as text of the page.
+UNSEEN = frozenset("script style noscript template textarea title svg math iframe select option button form".split())
+#: A form with one of these inside is wrapped around the page.
+LEADING = frozenset("article main h1".split())
 #: Elements inside a line of text; all others break it.
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split()
@@ -65,6 +71,8 @@ class Tree:
         self.parents, self.tags, self.attributes = [-1], ["#page"], [""]
         self.runs: list[tuple[int, str]] = []  # element and text; -1 for the end of a line
         stack, at = [0], 0
+        self.open = Counter()  # tags on the stack
+        last = {sign: page.rfind(sign) for sign in "'\""}
         while at < len(page):
             found = _MARKUP.search(page, at)
             if found is None:
@@ -72,10 +80,14 @@ class Tree:
                 break
             if found.start() > at:
                 self.runs.append((stack[-1], page[at : found.start()]))
-            at = found.end()
             if not found[2]:
+                close = "-->" if found[0] == "<!--" else ">"
+                end = page.find(close, found.end())
+                at = end + len(close) if end >= 0 else len(page)
                 continue
             tag = found[2].lower()
+            end = self._end_of_tag(page, found.end(), last)
+            attributes, at = page[found.end() : end], end + (page[end : end + 1] == ">")
             if tag not in INLINE:
                 self.runs.append((-1, ""))
             if found[1]:
@@ -84,28 +96,60 @@ class Tree:
             self._make_room(stack, tag)
             self.parents.append(stack[-1])
             self.tags.append(tag)
-            self.attributes.append(found[3])
+            self.attributes.append(attributes)
             if tag in ("script", "style", "textarea", "title"):
                 end = re.compile(f"</{tag}", re.I).search(page, at)
                 at = end.start() if end else len(page)
-            if tag not in VOID and not found[3].endswith("/"):
+            if tag not in VOID and not attributes.endswith("/"):
                 stack.append(len(self.tags) - 1)
+                self.open[tag] += 1
+
+    @staticmethod
+    def _end_of_tag(page: str, at: int, last: dict[str, int]) -> int:
+        """Where the tag ends whose attributes begin at ``at``. Quoted values may hold any
+        sign; a quote that is not closed is a sign like others."""
+        while True:
+            at = _UNQUOTED.match(page, at).end()
+            sign = page[at : at + 1]
+            if sign in ("", "<", ">"):
+                return at
+            at = page.index(sign, at + 1) + 1 if at < last[sign] else at + 1
+
+    def unseen(self) -> list[bool]:
+        """Whether an element, or one around it, holds no text of the page."""
+        around = set()
+        for i, tag in enumerate(self.tags):
+            if tag in LEADING:
+                while i >= 0 and i not in around:
+                    around.add(i)
+                    i = self.parents[i]
+        found = [False] * len(self.tags)
+        for i in range(1, len(found)):
+            found[i] = found[self.parents[i]] or (self.tags[i] in UNSEEN and not (self.tags[i] == "form" and i in around))
+        return found
+
+    def _cut(self, stack: list[int], depth: int) -> None:
+        self.open.subtract(self.tags[i] for i in stack[depth:])
+        del stack[depth:]
 
     def _close(self, stack: list[int], tag: str) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if self.tags[stack[depth]] == tag:
-                del stack[depth:]
-                return
+        if self.open[tag]:
+            depth = len(stack) - 1
+            while self.tags[stack[depth]] != tag:
+                depth -= 1
+            self._cut(stack, depth)
 
     def _make_room(self, stack: list[int], tag: str) -> None:
         """Closes the paragraph or list item that a start tag ends."""
         closes = next((s for s in SIBLINGS if tag in s), set())
         if tag not in INLINE and tag not in VOID:
             closes = closes | {"p"}
+        if not any(self.open[t] for t in closes):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             open_tag = self.tags[stack[depth]]
             if open_tag in closes:
-                del stack[depth:]
+                self._cut(stack, depth)
                 return
             if open_tag in KEEPERS:
                 return
@@ -198,8 +242,8 @@ class MainTextModel:
         """The main text, its blocks joined by a space."""
         tree = Tree(page)
         chosen = [chance > 0.5 for chance in self.marginals(tree)]
-        for i, (parent, tag) in enumerate(zip(tree.parents, tree.tags)):
-            if tag in UNSEEN or (parent >= 0 and tree.tags[parent] in UNSEEN):
+        for i, (parent, tag, unseen) in enumerate(zip(tree.parents, tree.tags, tree.unseen())):
+            if unseen:
                 chosen[i] = False
             elif tag in INLINE:  # part of a line, as the line is
                 chosen[i] = chosen[parent]

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.storage import WHITE_SPACE, numbered, row_key, stored
+from contrail.llm.storage import WHITE_SPACE, keyed, numbered, stored
 
 #: Weights of the sources in code point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -119,14 +119,14 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 7) -> D
     """The mixed corpus: every document as often as the mix takes it, with all its columns.
     Ids may be missing or shared; rows that agree in all columns come as often as the mix
     takes them together."""
-    keyed = docs.withColumn("_row", row_key(docs))
-    drawn = mixed(keyed.select(F.col("_row").alias("doc_id"), "text", "source"), weights, seed)
-    taken = drawn.where("copies > 0").groupBy(F.col("doc_id").alias("_taken")).agg(
-        F.sequence(F.lit(1), F.sum("copies").cast("int")).alias("_copies")
+    rows = keyed(docs)
+    drawn = mixed(rows.select(F.col("row").alias("doc_id"), "values.text", "values.source"), weights, seed)
+    taken = drawn.where("copies > 0").groupBy(F.col("doc_id").alias("taken")).agg(
+        F.sequence(F.lit(1), F.sum("copies").cast("int")).alias("copies")
     )
     return (
-        keyed.join(taken, F.col("_row") == F.col("_taken"))
-        .dropDuplicates(["_row"])
-        .withColumn("_copy", F.explode("_copies"))
-        .drop("_row", "_taken", "_copies", "_copy")
+        rows.join(taken, F.col("row") == F.col("taken"))
+        .dropDuplicates(["row"])
+        .select("values", F.explode("copies"))
+        .select("values.*")
     )

@@ -20,7 +20,8 @@ component or has been compared.
 Rules for odd input: a null text has no shingles, and neither has one without words; such
 documents are linked with nothing. A text with fewer words than a shingle has one, all
 its words. Documents with equal sets count as linked. Documents without an id stay, and
-are linked with nothing. An empty table gives an empty result.
+are linked with nothing. Very long texts are read in pieces, and their whole sets are
+compared. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -34,21 +35,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import components
-from contrail.llm.storage import stored
+from contrail.llm.storage import keyed, stored
 from contrail.llm.text_arrays import distinct_in_rows, mix, shingles, text_slices, word_hashes
 
 
 @dataclass(frozen=True)
 class NearParams:
     """``width``: words in a shingle. ``percent``: least Jaccard similarity of a link.
-    ``bands`` of ``band_size`` sketch values. ``chunk``: documents in a block; one task
-    compares two blocks."""
+    ``bands`` of ``band_size`` sketch values. ``block``: shingles in a block of documents; one
+    task compares two blocks at a time."""
 
     width: int = 5
     percent: int = 80
     bands: int = 25
     band_size: int = 5
-    chunk: int = 1000
+    block: int = 400_000
 
 
 def sketch(elements: np.ndarray, rows: np.ndarray, n_rows: int, bins: int) -> np.ndarray:
@@ -115,10 +116,18 @@ def _full_sets(width: int):
     return run
 
 
+def _numbers(ids: pa.ChunkedArray) -> np.ndarray:
+    """A number for each distinct id; ids are integers or structs of integers."""
+    if not pa.types.is_struct(ids.type):
+        return ids.to_numpy().copy()
+    fields = np.stack([field.to_numpy() for field in ids.combine_chunks().flatten()])
+    return np.unique(fields, axis=1, return_inverse=True)[1].ravel()
+
+
 def _similar(percent: int):
     def compare(group: pa.Table) -> pa.Table:
         """Links from the probes of a group to each other label that a similar member has."""
-        ids, labels = group["id"].to_numpy(), group["label"].to_numpy().copy()
+        labels = _numbers(group["label"])
         sets = [np.frombuffer(s.as_py(), np.uint64) for s in group["shingles"]]
         sizes = np.array([len(s) for s in sets])
         values = np.concatenate(sets)
@@ -135,25 +144,25 @@ def _similar(percent: int):
             # Members with one label are joined already, so one link reaches them all, and
             # from then on they share the probe's label.
             reached, one = np.unique(labels[near], return_index=True)
-            found[0].append(ids[near][one])
-            found[1].append(np.full(len(one), ids[p]))
+            found[0].append(np.flatnonzero(near)[one])
+            found[1].append(np.full(len(one), p))
             labels[np.isin(labels, reached)] = labels[p]
         pairs = [np.concatenate(f) if f else np.empty(0, np.int64) for f in found]
-        return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
+        return pa.table({name: group["id"].take(pa.array(at)) for name, at in zip("ab", pairs)})
 
     return compare
 
 
-def in_blocks(members: DataFrame, chunk: int) -> DataFrame:
-    """Deals ``members(group, member, label, probe)`` to cells ``(group, row, column)`` of
-    about two blocks of ``chunk`` members each, so that every probe meets every other
-    member of its group in some cell where one of the two is a probe.
+def in_blocks(members: DataFrame, block: int) -> DataFrame:
+    """Deals ``members(group, member, label, probe, size)`` to cells ``(group, row, column)``
+    of about two blocks with a total size of ``block`` each, so that every probe meets every
+    other member of its group in some cell where one of the two is a probe.
 
     A row is a block of probes. Its columns are the blocks of other members, then the later
     blocks of probes, which are no probes there."""
     sizes = members.groupBy(F.col("group").alias("of")).agg(
-        F.ceil(F.count_if("probe") / chunk).cast("int").alias("rows"),
-        F.greatest(F.ceil(F.count_if(~F.col("probe")) / chunk), F.lit(1)).cast("int").alias("columns"),
+        F.ceil(F.sum(F.when(F.col("probe"), F.col("size")).otherwise(0)) / block).cast("int").alias("rows"),
+        F.greatest(F.ceil(F.sum(F.when(~F.col("probe"), F.col("size"))) / block), F.lit(1)).cast("int").alias("columns"),
     )
 
     def cell(row: Column, column: Column, probe: Column) -> Column:
@@ -177,49 +186,58 @@ def in_blocks(members: DataFrame, chunk: int) -> DataFrame:
 
 
 def _links(members: DataFrame, sets: DataFrame, params: NearParams) -> DataFrame:
-    """Links in groups of ``members(group, member, label, probe)``."""
+    """Links in groups of ``members(group, member, label, probe, size)``."""
+    kind = dict(members.dtypes)["member"]
     return (
-        in_blocks(members, params.chunk).join(sets, F.col("member") == F.col("id"))
+        in_blocks(members, params.block).join(sets, F.col("member") == F.col("id"))
         .select("group", "row", "column", "id", "label", "probe", "shingles")
         .groupBy("group", "row", "column")
-        .applyInArrow(_similar(params.percent), "a long, b long")
+        .applyInArrow(_similar(params.percent), f"a {kind}, b {kind}")
     )
 
 
 def near_duplicates(docs: DataFrame, params: NearParams = NearParams()) -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id``, the smallest id it reaches
-    over links, and ``kept`` for the document that has this id."""
+    over links, and ``kept`` for the document that has this id. Ids are integers, or structs
+    of integers such as ``row_key``."""
+    kind = dict(docs.dtypes)["doc_id"]
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sketches = stored(
-        texts.mapInArrow(_sketches(params), "doc_id long, n_shingles long, set_name binary, bands array<long>")
+        texts.mapInArrow(_sketches(params), f"doc_id {kind}, n_shingles long, set_name binary, bands array<long>")
     )
     named = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = named.groupBy("set_name").agg(F.min("doc_id").alias("member"), F.first("bands").alias("bands"))
-    entries = classes.select("member", F.explode("bands").alias("bucket"))
+    classes = named.groupBy("set_name").agg(
+        F.min("doc_id").alias("member"), F.first("bands").alias("bands"), F.first("n_shingles").alias("size")
+    )
+    entries = classes.select("member", "size", F.explode("bands").alias("bucket"))
     centres = (
         entries.groupBy(F.col("bucket").alias("of"))
-        .agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("member", "bucket"), "member"))["member"].alias("centre"))
-        .where("size > 1")
+        .agg(F.count("*").alias("sets"), F.min(F.struct(F.xxhash64("member", "bucket"), "member", "size")).alias("first"))
+        .where("sets > 1")
+        .select("of", F.col("first.member").alias("centre"), F.col("first.size").alias("centre_size"))
     )
-    shared = stored(entries.join(centres, F.col("bucket") == F.col("of")).select("bucket", "member", "centre"))
+    shared = stored(entries.join(centres, F.col("bucket") == F.col("of")).select("bucket", "member", "size", "centre", "centre_size"))
 
     wanted = shared.select(F.col("member").alias("wanted")).distinct()
     sets = stored(
         texts.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi").mapInArrow(
-            _full_sets(params.width), "id long, shingles binary"
+            _full_sets(params.width), f"id {kind}, shingles binary"
         )
     )
     closest = (
-        shared.where("member != centre").groupBy("member", "centre").count()
-        .groupBy("member").agg(F.max(F.struct("count", "centre"))["centre"].alias("group"))
+        shared.where("member != centre").groupBy("member", "size", "centre", "centre_size").count()
+        .groupBy("member", "size").agg(F.max(F.struct("count", "centre", "centre_size")).alias("most"))
+        .select("member", "size", F.col("most.centre").alias("group"), F.col("most.centre_size").alias("hub_size"))
     )
-    attached = closest.select("group", "member", F.col("member").alias("label"), F.lit(False).alias("probe"))
-    hubs = closest.select("group", F.col("group").alias("member"), F.col("group").alias("label"), F.lit(True).alias("probe")).distinct()
+    attached = closest.select("group", "member", F.col("member").alias("label"), F.lit(False).alias("probe"), "size")
+    hubs = closest.select(
+        "group", F.col("group").alias("member"), F.col("group").alias("label"), F.lit(True).alias("probe"), F.col("hub_size").alias("size")
+    ).distinct()
     links = stored(_links(attached.union(hubs), sets, params))
 
     joined = components(links)
     labelled = shared.join(joined, F.col("member") == F.col("node"), "left").select(
-        F.col("bucket").alias("group"), "member", F.coalesce("component", "member").alias("label")
+        F.col("bucket").alias("group"), "member", F.coalesce("component", "member").alias("label"), "size"
     )
     largest = (
         labelled.groupBy("group", "label").count()
@@ -228,7 +246,7 @@ def near_duplicates(docs: DataFrame, params: NearParams = NearParams()) -> DataF
         .where("labels > 1")
     )
     mixed = labelled.join(largest, F.col("group") == F.col("in")).select(
-        "group", "member", "label", (F.col("label") != F.col("largest")).alias("probe")
+        "group", "member", "label", (F.col("label") != F.col("largest")).alias("probe"), "size"
     )
     found = components(links.union(_links(mixed, sets, params)))
 
@@ -241,15 +259,12 @@ def near_duplicates(docs: DataFrame, params: NearParams = NearParams()) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, params: NearParams = NearParams()) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns. Rows that repeat
-    id and text count as one document, different texts with one id as several; all rows
+    """One document of each group of near duplicates, with all its columns. Rows that agree in
+    all columns count as one document, others as several, also if they share an id; all rows
     without an id stay. The smallest id of a group stays."""
-    keyed = docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
-    grouped = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), params)
-    ids = keyed.select(F.col("_row").alias("_of"), F.col("doc_id").alias("_id"))
-    kept = (
-        grouped.join(ids, F.col("doc_id") == F.col("_of")).groupBy("component_id")
-        .agg(F.min(F.struct("_id", "_of"))["_of"].alias("_kept")).select("_kept")
-    )
-    known = keyed.join(kept, F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"]).drop("_row")
-    return known.union(docs.where("doc_id is null"))
+    rows = keyed(docs)
+    known = rows.where("values.doc_id is not null")
+    grouped = near_duplicates(known.select(F.col("row").alias("doc_id"), "values.text"), params)
+    kept = grouped.where("kept").select(F.col("doc_id").alias("kept"))
+    one = known.join(kept, F.col("row") == F.col("kept"), "left_semi").dropDuplicates(["row"])
+    return one.union(rows.where("values.doc_id is null")).select("values.*")

@@ -131,6 +131,7 @@ def _packer(definition: str, params: PackParams):
                     ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
                 )
                 at += last - first
+        encoder.forget()  # the process lives on and serves other stages
 
     return pack
 

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.storage import WHITE_SPACE, row_key, stored
+from contrail.llm.storage import WHITE_SPACE, keyed, stored
 
 SYMBOLS = "[#*$%&|<>]+"
 LOUD = "[A-Z!]+"
@@ -182,7 +182,7 @@ def quality_rules(docs: DataFrame, params: RuleParams = RuleParams()) -> DataFra
 def without_rejected(docs: DataFrame, params: RuleParams = RuleParams()) -> DataFrame:
     """The documents that the rules keep, with all their columns. Each is judged by
     its own text, also if its id is missing or shared."""
-    keyed = docs.withColumn("_row", row_key(docs))
-    judged = quality_rules(keyed.select(F.col("_row").alias("doc_id"), "text", "lang", "source"), params)
-    rejected = judged.where("not kept").select(F.col("doc_id").alias("_rejected"))
-    return keyed.join(rejected, F.col("_row") == F.col("_rejected"), "left_anti").drop("_row")
+    rows = keyed(docs)
+    judged = quality_rules(rows.select(F.col("row").alias("doc_id"), "values.text", "values.lang", "values.source"), params)
+    rejected = judged.where("not kept").select(F.col("doc_id").alias("rejected"))
+    return rows.join(rejected, F.col("row") == F.col("rejected"), "left_anti").select("values.*")

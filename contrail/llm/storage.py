@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,13 +19,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which all executors share. A session without one,
-    such as a local one for tests, gets a new temporary folder."""
+    """The session's checkpoint folder, which all executors share. A local session without one
+    gets a new temporary folder; on a cluster no other machine would see that."""
     context = spark.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(
-            spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-")
-        )
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not re.match(r"local(\[|$)", context.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
     return context.getCheckpointDir()
 
 
@@ -36,6 +38,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def keyed(rows: DataFrame) -> DataFrame:
+    """``rows`` as two columns: ``row``, their ``row_key``, and ``values`` with all of theirs,
+    so that helper columns beside them cannot clash with their names."""
+    names = [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+    return rows.select(row_key(rows).alias("row"), F.struct(*names).alias("values"))
+
+
 def row_key(rows: DataFrame) -> Column:
     """A key that tells rows apart even if they share a ``doc_id`` or have none. It sorts as
     the ids do. Rows that agree in all columns have one key; maps cannot be hashed and are

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text worked on at a time. The arrays for them take about fifty times as much.
+#: Bytes of text worked on at a time. The arrays for them take about fifty times as much. A
+#: longer text is cut between words for that; its words take about ten times its size.
 SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
@@ -56,8 +57,36 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word (bytes between white space) and the row it lies in."""
+def _pieces(data: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Where to cut ``data`` into pieces of about ``size`` bytes that end in white space; a
+    longer word stays whole."""
+    first = 0
+    while first < len(data):
+        last = first + size
+        while last < len(data) and not _SPACE[data[last - 1]]:
+            found = np.flatnonzero(_SPACE[data[last : last + size]])
+            last = last + int(found[0]) + 1 if len(found) else last + size
+        yield first, min(last, len(data))
+        first = last
+
+
+def word_hashes(
+    data: np.ndarray, starts: np.ndarray, lower: bool = True, size: int = 2 * SLICE_BYTES
+) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word (bytes between white space) and the row it lies in. At most about
+    ``size`` bytes are worked on at a time."""
+    if len(data) <= size:
+        return _word_hashes(data, starts, lower)
+    parts = []
+    for first, last in _pieces(data, size):
+        row = int(np.searchsorted(starts, first, side="right")) - 1  # in which the piece begins
+        own = starts[row : np.searchsorted(starts, last)] - first
+        words, rows = _word_hashes(data[first:last], np.maximum(own, 0), lower)
+        parts.append((words, rows + row))
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     inside = ~_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[starts] = True

@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Distinct words remembered; at this number the memory starts anew.
-REMEMBERED = 1_000_000
+#: Distinct words remembered, at about 200 bytes each; at this number the memory starts anew.
+REMEMBERED = 400_000
 
 #: Small letters that no normalization changes.
 _LETTERS = "(?:[a-z]|[ß-öø-ÿ])+"
@@ -31,6 +31,7 @@ class WordTokens:
         self.forget()
 
     def forget(self) -> None:
+        """Gives back the memory of all words."""
         self.places: dict[str, int] = {}
         self.lengths, self.starts = np.empty(0, np.int64), np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)

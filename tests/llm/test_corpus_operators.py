@@ -1,5 +1,6 @@
 """Mixing, sharding, packing, models and main text, on small made-up corpora."""
 
+import itertools
 import os
 import random
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from contrail.llm.language import ProfileParams, languages
-from contrail.llm.main_text import main_texts
+from contrail.llm.labelled_pages import PAGES
+from contrail.llm.main_text import MainTextModel, Tree, main_texts
 from contrail.llm.mixing import mix, mixed
 from contrail.llm.packing import PackParams, packed
 from contrail.llm.preference import quality_scores
@@ -111,7 +113,34 @@ def test_main_text_of_pages(spark):
     assert got[1] == "A & B One two three" and got[2] == got[3] == "" and got[4] is not None
 
 
+def test_nothing_below_forms_and_fallbacks_is_text():
+    model = MainTextModel(PAGES)
+    inside = "".join(f"<{t}><div><p>no <b>no</b></p></div></{t}>" for t in ("form", "noscript", "template", "svg"))
+    article = f"<article><h1>Rain</h1><p>It rained all day in the hills.</p>{inside}<p>Then it stopped.</p></article>"
+    assert model.text(f"<body>{article}</body>") == "Rain It rained all day in the hills. Then it stopped."
+    assert model.text(f"<body><form>{article}</form></body>").startswith("Rain It rained")
+
+
+def test_broken_markup_is_passed_over_once():
+    for part in ("<a ", "<a '", "<a '>'", '<a b="', "<!", "<!--", "</", "<p>", "<x>", "</x>"):
+        assert Tree(part * (200_000 // len(part))).tags[0] == "#page"  # takes hours if it starts anew at each tag
+
+
+def test_marginals_equal_a_sum_over_all_states():
+    model = MainTextModel(PAGES)
+    tree = Tree("<div class=menu><a>Home</a></div><article><p>Some text.<b>More</b></p></article>")
+    looks = [list(enumerate(look)) for look in tree.looks()]
+    total, main = 0.0, np.zeros(len(looks))
+    for states in itertools.product((0, 1), repeat=len(looks)):
+        score = sum(model.unary.get(key, 0.0) for state, look in zip(states, looks) for key in look if state)
+        score += sum(model.pair[states[parent]][state] for state, parent in zip(states[1:], tree.parents[1:]))
+        total += np.exp(score)
+        main += np.exp(score) * np.array(states)
+    assert model.marginals(tree) == pytest.approx(list(main / total))
+
+
 def test_empty_tables_give_empty_results(spark):
+    assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert mixed(none).count() == sharded(none, 4).count() == packed(none, TOKENIZER).count() == 0

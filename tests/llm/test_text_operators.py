@@ -7,12 +7,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from contrail.llm.components import components
 from contrail.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode, without_duplicates
 from contrail.llm.mixing import mix
 from contrail.llm.near_dedup import NearParams, in_blocks, near_duplicates, without_near_duplicates
 from contrail.llm.quality_rules import quality_rules, without_rejected
 from contrail.llm.repeated_passages import PASSAGE, without_repeated_passages
+from contrail.llm.text_arrays import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, member long"
 
@@ -75,7 +77,7 @@ def test_near_duplicates_equal_all_pairs(docs):
             if a < b and both and 100 * both >= 80 * len(sets[a] | sets[b]):
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = {i: new if x == old else x for i, x in label.items()}
-    got = near_duplicates(docs, NearParams(width=2, chunk=5)).collect()
+    got = near_duplicates(docs, NearParams(width=2, block=300)).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == label
     assert {r["doc_id"]: r["n_shingles"] for r in got} == {i: len(s) for i, s in sets.items()}
 
@@ -88,14 +90,14 @@ def test_one_near_duplicate_stays_and_so_do_rows_without_id(spark):
 
 
 def test_probes_meet_all_members_in_small_blocks(spark):
-    members = [(1, i, i, i % 4 > 0) for i in range(400)] + [(2, 0, 0, True), (2, 1, 1, False), (3, 5, 5, True), (3, 6, 6, True)]
+    members = [(1, i, i, i % 4 > 0, 3) for i in range(400)] + [(2, 0, 0, True, 1), (2, 1, 1, False, 1), (3, 5, 5, True, 1), (3, 6, 6, True, 1)]
     cells = {}
-    for r in in_blocks(spark.createDataFrame(members, "group long, member long, label long, probe boolean"), 20).collect():
+    for r in in_blocks(spark.createDataFrame(members, "group long, member long, label long, probe boolean, size long"), 60).collect():
         cells.setdefault((r["group"], r["row"], r["column"]), []).append((r["member"], r["probe"]))
     assert max(map(len, cells.values())) < 100
     met = {(g, *sorted((a, b))) for (g, *_), own in cells.items() for a, probe in own if probe for b, _ in own if a != b}
     assert met == {
-        (g, a, b) for g, a, _, p in members for h, b, _, q in members if g == h and a < b and (p or q)
+        (g, a, b) for g, a, _, p, _ in members for h, b, _, q, _ in members if g == h and a < b and (p or q)
     }
 
 
@@ -171,3 +173,35 @@ def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (exact_duplicates, near_duplicates, quality_rules, without_repeated_passages):
         assert operator(none).count() == 0
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["row", "values", "kept", "copies", "taken", "rejected", "member", "_row", "_kept", "a.b"]
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(i, t, "en", "web", *range(len(names))) for i, t in enumerate([text, text, text + " more", text[::-1]])]
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"`{n}` int" for n in names)
+    docs = spark.createDataFrame(rows, schema)
+    for stage, ids in ((without_rejected, [0, 1, 2, 3]), (without_duplicates, [1, 2, 3]), (without_near_duplicates, [0, 3]), (mix, [0, 1, 2, 3])):
+        got = stage(docs)
+        assert got.columns == docs.columns and sorted({r[0] for r in got.collect()}) == ids
+        assert {tuple(r)[4:] for r in got.collect()} == {tuple(range(len(names)))}
+
+
+def test_long_texts_are_hashed_in_pieces():
+    draw = np.random.default_rng(4)
+    data = draw.choice(np.frombuffer(b"abC \n", np.uint8), 5000)
+    data[1000:1600] = ord("x")
+    for starts in ([0, 5000], [0, 0, 10, 2500, 2501, 4999, 5000]):
+        whole, cut = (word_hashes(data, np.array(starts), size=size) for size in (10_000, 100))
+        assert (whole[0] == cut[0]).all() and (whole[1] == cut[1]).all()
+
+
+def test_pipeline_runs_all_stages(spark, small_folder):
+    docs = spark.read.parquet(f"{small_folder}/documents.parquet")
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept, before = stage(spark, kept, small_folder), kept
+        assert kept.columns == docs.columns
+        assert kept.count() > 0 and kept.select("text").subtract(before.select("text")).count() == 0
+    pieces = corpus_pipeline.run(spark, small_folder)
+    assert pieces.select("doc_id").distinct().count() == kept.select("doc_id").distinct().count()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.llm.exact_dedup import without_duplicates
 from contrail.llm.jobs import word_tokenizer
 from contrail.llm.mixing import mix
-from contrail.llm.near_dedup import without_near_duplicates
+from contrail.llm.near_dedup import NearParams, without_near_duplicates
 from contrail.llm.packing import packed
 from contrail.llm.quality_rules import without_rejected
 from contrail.llm.storage import checkpoint_folder, read_table
@@ -32,8 +32,9 @@ def exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, by shingles of five words."""
-    return without_near_duplicates(docs)
+    """One document of each group of near duplicates. By shingles of two words, of which one
+    changed word touches no more than two."""
+    return without_near_duplicates(docs, NearParams(width=2))
 
 
 def weigh(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from contrail.config import REQUIRED_COLUMNS
 
+BRONZE_SCHEMA = ", ".join(f"{c} string" for c in (*REQUIRED_COLUMNS, "source_file")) + ", bronze_loaded_at timestamp"
+
 
 def manifest(files: DataFrame) -> DataFrame:
     """The file manifest with ``delivered_at`` as a zoned timestamp (UTC wall clock)."""

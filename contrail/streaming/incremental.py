@@ -3,30 +3,32 @@
 Per batch of newly landed files:
 
 1. Bronze: the files' lines are appended under ``bronze/batch=<id>``.
-2. Silver: the batch's cleaned versions meet the stored winners of the same
-   flight ids (kept *before* the key filter), the version order picks the new
-   winners, and only the date partitions holding a touched flight before or after
-   are rewritten. Finding where a touched flight's winner lives scans two columns
-   (id and date) of the state. A late, better version without an origin removes a
-   flight that an earlier version had.
-3. Gold: touched route-days get new facts from the rewritten Silver partitions;
-   every day of an affected route (the old and the new route of a moved flight)
-   is re-scored, because one changed day shifts the route's z-scores; changed
-   hourly groups are recomputed. Untouched rows keep their old load times.
-
-Winners and Silver are versioned per date partition, the (small) Gold tables per
-batch, both committed through versions logs after the data is written, so a
-replayed batch rewrites only its own folders and a restart resumes cleanly.
+2. Winners: of each flight in the batch, the best version so far. Versions that took the
+   lead are appended to a log, one folder per batch, in buckets by flight id. A batch reads
+   only the buckets of its own flights and writes only flights whose winner changed; the best
+   of a flight's entries is its winner, so no entry is ever rewritten. Winners are kept
+   *before* the key filter: a late, better version without an origin removes a flight.
+3. Silver: the dates that hold a changed flight, before or after, are rewritten.
+4. Gold: touched route-days get new facts from the rewritten dates, and every day of an
+   affected route (the old and the new one of a moved flight) is scored again, because one
+   changed day shifts the route's z-scores. Changed hourly groups are recomputed. The daily
+   table is stored in buckets of routes, the hourly one by date, and the others stay as they
+   are.
+
+Silver and Gold partitions are versioned and committed through a versions log after all data
+is written; a replayed batch rewrites only its own folders, and a restart resumes cleanly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from contrail.config import FlightParams
 from contrail.operators.cleaning import (
@@ -36,29 +38,39 @@ from contrail.operators.cleaning import (
     finish_silver,
     flight_winners,
     has_keys,
+    silver_flights,
 )
 from contrail.operators.gold import (
     DAILY_KEYS,
     HOURLY_KEYS,
     ROUTE_KEYS,
     daily_rates,
+    gold_daily,
     gold_hourly,
     route_day_facts,
     score_routes,
     stored_cents,
 )
-from contrail.sources.feed import bronze_projection, manifest
-from contrail.sources.snapshots import PART, PartitionedSnapshots, SnapshotStore
+from contrail.sources.feed import BRONZE_SCHEMA, bronze_projection, manifest
+from contrail.sources.snapshots import PART, PartitionedSnapshots
 
-WINNERS, SILVER, DAILY, HOURLY = "winners", "silver", "daily", "hourly"
+SILVER, DAILY, HOURLY = "silver", "daily", "hourly"
+LAYERS = ("bronze", SILVER, DAILY, HOURLY)
 STATE_COLUMNS = CLEANED_COLUMNS + ("silver_loaded_at", "loaded_batch")
+#: A bucket holds this share of the flights, or of the routes.
+FLIGHT_BUCKETS, ROUTE_BUCKETS = 1024, 256
 
 
 def date_key(ts: str = "scheduled_dep_ts") -> Column:
-    """Partition key of a winner or Silver row: its scheduled date, or ``none``."""
+    """Partition key of a flight or hourly group: its scheduled date, or ``none``."""
     return F.coalesce(F.date_format(F.to_date(ts), "yyyy-MM-dd"), F.lit("none"))
 
 
+def route_key() -> Column:
+    """Partition key of a daily row: the bucket of its route."""
+    return F.pmod(F.hash(*ROUTE_KEYS), F.lit(ROUTE_BUCKETS)).cast("string")
+
+
 def _match(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
     """Semi or anti join on ``keys`` where NULL equals NULL."""
     cond: Column = reduce(
@@ -67,12 +79,18 @@ def _match(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
     return left.join(right, cond, how)
 
 
+def _keys(rows: DataFrame, key: Column) -> list[str]:
+    """The distinct partition keys of ``rows``: buckets or dates, so few."""
+    return sorted(r["k"] for r in rows.select(key.alias("k")).distinct().collect())
+
+
 class IncrementalFlights:
     """Keeps the layers current from a manifest stream; see the module docstring.
 
     ``lines`` gives the lines of a batch's files (``TableLineSource`` or
-    ``CsvLineSource``). The batch time is the logical time of the batch (its
-    latest delivery) unless ``wall_clock`` is set.
+    ``CsvLineSource``). ``layers`` names the tables to keep, Bronze first; each Gold table
+    needs Silver. The batch time is the logical time of the batch (its latest delivery)
+    unless ``wall_clock`` is set or no file has one.
     """
 
     def __init__(
@@ -82,138 +100,156 @@ class IncrementalFlights:
         lines,
         params: FlightParams = FlightParams(),
         wall_clock: bool = False,
+        layers: Sequence[str] = LAYERS,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.lines = lines
         self.params = params
         self.wall_clock = wall_clock
-        self.store = SnapshotStore(spark, f"{self.root}/state")
+        self.layers = set(layers)
         self.parts = PartitionedSnapshots(spark, f"{self.root}/state")
 
     # Readers -----------------------------------------------------------------
 
     def bronze(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/bronze").drop("batch")
+        """The landed lines; an empty table before the first batch."""
+        try:
+            return self.spark.read.parquet(f"{self.root}/bronze").drop("batch")
+        except AnalysisException:
+            return self.spark.createDataFrame([], BRONZE_SCHEMA)
 
-    def silver(self) -> DataFrame | None:
-        return self.parts.read(SILVER, self.parts.current(SILVER))
+    def silver(self) -> DataFrame:
+        return self._table(SILVER)
 
-    def daily(self) -> DataFrame | None:
-        return self.store.read(DAILY)
+    def daily(self) -> DataFrame:
+        return self._table(DAILY)
 
-    def hourly(self) -> DataFrame | None:
-        return self.store.read(HOURLY)
+    def hourly(self) -> DataFrame:
+        return self._table(HOURLY)
+
+    def _table(self, name: str) -> DataFrame:
+        stored = self.parts.read(name, self.parts.current(name))
+        return self._empty(name) if stored is None else stored
+
+    def _empty(self, name: str) -> DataFrame:
+        """The table as it is without any line."""
+        never = F.lit(None).cast("timestamp")
+        silver = silver_flights(self.spark.createDataFrame([], BRONZE_SCHEMA), never, self.params)
+        if name == SILVER:
+            return silver
+        return gold_daily(silver, never, self.params) if name == DAILY else gold_hourly(silver, never)
 
     # One batch -----------------------------------------------------------------
 
-    def _batch_time(self, latest: datetime) -> datetime:
-        if self.wall_clock:
+    def _batch_time(self, latest: datetime | None) -> datetime:
+        if self.wall_clock or latest is None:
             return datetime.now(timezone.utc).replace(microsecond=0)
         t = latest.astimezone() if latest.tzinfo is None else latest
         return t.astimezone(timezone.utc)
 
     def process_batch(self, files: DataFrame, batch_id: int) -> None:
         files = manifest(files)
-        latest = files.agg(F.max("delivered_at").alias("t")).first()["t"]
-        if latest is None:
+        seen = files.agg(F.count("*").alias("n"), F.max("delivered_at").alias("t")).first()
+        if not seen["n"]:
             return
-        now = self._batch_time(latest)
-        committed = self.store.committed_all(before=batch_id)
-        current = self.parts.current(WINNERS, before=batch_id)
+        now = self._batch_time(seen["t"])
+        landed = self._land(files, now, batch_id)
+        if SILVER not in self.layers:
+            return
+        won, lost = self._merge(landed, now, batch_id)
+        moved = (won if lost is None else won.unionByName(lost)).filter(has_keys(KEY_COLUMNS))
+        groups = (
+            moved.select(F.to_date("scheduled_dep_ts").alias("flight_date"),
+                         F.hour("scheduled_dep_ts").alias("scheduled_dep_hour"), *ROUTE_KEYS)
+            .distinct()
+            .persist()
+        )
+        dates = _keys(groups, date_key("flight_date"))
+        if dates:
+            silver, log = self._refresh_silver(won, dates, batch_id)
+            if DAILY in self.layers:
+                log += self._refresh_daily(silver, groups, now, batch_id)
+            if HOURLY in self.layers:
+                log += self._refresh_hourly(silver, groups, dates, now, batch_id)
+            self.parts.commit(log)
+        groups.unpersist()
 
-        # 1. Bronze: append the batch's lines (rewritten whole on a replay).
-        bronze_path = f"{self.root}/bronze/batch={batch_id:010d}"
+    def _land(self, files: DataFrame, now: datetime, batch_id: int) -> DataFrame:
+        """Appends the lines of the batch's files to Bronze (rewritten whole on a replay)."""
+        path = f"{self.root}/bronze/batch={batch_id:010d}"
         lines = bronze_projection(self.lines.lines_for(files), now)
-        lines.write.mode("overwrite").parquet(bronze_path)
-        landed = self.spark.read.schema(lines.schema).parquet(bronze_path)
+        lines.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(lines.schema).parquet(path)
+
+    def _winners(self, before: int, buckets: list[str], schema) -> DataFrame | None:
+        """Entries of the winners log in ``buckets`` that batches before this one wrote."""
+        try:
+            log = self.spark.read.schema(schema).parquet(f"{self.root}/winners")
+        except AnalysisException:
+            return None
+        return log.filter((F.col("batch") < before) & F.col("bucket").isin(buckets)).drop("batch")
 
-        # 2. Silver: merge the batch's versions into the winners state, rewriting
-        # only the date partitions that hold a touched flight before or after.
+    def _merge(self, landed: DataFrame, now: datetime, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
+        """The flights whose winner this batch changed: their new versions, appended to the
+        log, and their old ones."""
+        bucket = F.pmod(F.hash("flight_id"), F.lit(FLIGHT_BUCKETS))
         fresh = clean_departures(landed, self.params).withColumns(
-            {"silver_loaded_at": F.lit(now).cast("timestamp"), "loaded_batch": F.lit(batch_id)}
-        )
-        ids = fresh.select("flight_id").distinct()
-        keys = {r["k"] for r in fresh.select(date_key().alias("k")).distinct().collect()}
-        everything = self.parts.read(WINNERS, current)
-        if everything is not None:
-            # Where the touched flights' winners live: a scan of two columns.
-            located = _match(
-                everything.select("flight_id", date_key().alias("k")), ids, ["flight_id"],
-                "left_semi",
-            )
-            keys |= {r["k"] for r in located.select("k").distinct().collect()}
-        affected = sorted(keys)
-        prev = self.parts.read(WINNERS, current, affected)
-        if prev is None:
-            candidates, untouched, old_touched = fresh, None, None
-        else:
-            old_touched = _match(prev, ids, ["flight_id"], "left_semi")
-            untouched = _match(prev, ids, ["flight_id"], "left_anti")
-            candidates = old_touched.unionByName(fresh)
-        merged = flight_winners(candidates).select(*STATE_COLUMNS)
-        state = merged if untouched is None else untouched.unionByName(merged)
-        log = self.parts.write(state, date_key(), WINNERS, batch_id, affected)
-        state = self._written(state, WINNERS, batch_id)
-        silver = finish_silver(state, F.col("silver_loaded_at"), self.params)
-        log += self.parts.write(silver, date_key("flight_date"), SILVER, batch_id, affected)
-        silver = self._written(silver, SILVER, batch_id)
-
-        # Flights whose winner changed in this batch: their old and new versions.
-        changed_new = state.filter(F.col("loaded_batch") == batch_id)
-        versions = [changed_new]
-        if old_touched is not None:
-            changed_ids = changed_new.select("flight_id")
-            versions.append(_match(old_touched, changed_ids, ["flight_id"], "left_semi"))
-        moved = reduce(DataFrame.unionByName, [v.select(*STATE_COLUMNS) for v in versions])
-        moved = moved.filter(has_keys(KEY_COLUMNS)).withColumns(
-            {
-                "flight_date": F.to_date("scheduled_dep_ts"),
-                "scheduled_dep_hour": F.hour("scheduled_dep_ts"),
-            }
+            {"silver_loaded_at": F.lit(now).cast("timestamp"), "loaded_batch": F.lit(batch_id), "bucket": bucket}
         )
+        columns = (*STATE_COLUMNS, "bucket")
+        log_schema = fresh.select(*columns).withColumn("batch", F.lit(0)).schema
+        earlier = self._winners(batch_id, _keys(fresh, F.col("bucket")), log_schema)
+        candidates = fresh
+        if earlier is not None:
+            ids = fresh.select("bucket", "flight_id").distinct()
+            earlier = _match(earlier, ids, ["bucket", "flight_id"], "left_semi").select(*columns)
+            candidates = earlier.unionByName(fresh)
+        changed = flight_winners(candidates).filter(F.col("loaded_batch") == batch_id).select(*columns)
+        path = f"{self.root}/winners/batch={batch_id}"
+        changed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        won = self.spark.read.schema(changed.schema).parquet(path).select(*STATE_COLUMNS)
+        if earlier is None:
+            return won, None
+        lost = _match(earlier, won.select("flight_id"), ["flight_id"], "left_semi")
+        return won, flight_winners(lost).select(*STATE_COLUMNS)
 
-        # 3. Gold. The changed keys are used several times, so they are kept for
-        # the batch. Touched route-days get new facts from the rewritten Silver
-        # partitions; every day of an affected route is re-scored, because one
-        # changed day shifts the route's z-scores.
-        groups = moved.select(*HOURLY_KEYS).distinct().persist()
+    def _refresh_silver(self, won: DataFrame, dates: list[str], batch_id: int) -> tuple[DataFrame, list[tuple]]:
+        """Puts the new versions in place of the old ones, in the dates that hold either."""
+        silver = finish_silver(won, F.col("silver_loaded_at"), self.params)
+        before = self.parts.read(SILVER, self.parts.current(SILVER, before=batch_id), dates)
+        if before is not None:
+            kept = _match(before, won.select("flight_id"), ["flight_id"], "left_anti")
+            silver = kept.unionByName(silver)
+        log = self.parts.write(silver, date_key("flight_date"), SILVER, batch_id, dates)
+        return self._written(silver, SILVER, batch_id), log
+
+    def _refresh_daily(self, silver: DataFrame, groups: DataFrame, now: datetime, batch_id: int) -> list[tuple]:
+        """Recounts the touched route-days and scores all days of their routes again."""
         pairs = groups.select(*DAILY_KEYS).distinct()
         routes = pairs.select(*ROUTE_KEYS).distinct()
-        fresh_rates = daily_rates(
-            route_day_facts(_match(silver, pairs, DAILY_KEYS, "left_semi"), self.params)
-        )
-        prev_daily = self.store.load(DAILY, committed.get(DAILY))
-        if prev_daily is None:
-            daily_new = score_routes(fresh_rates, now, self.params)
+        buckets = _keys(routes, route_key())
+        rates = daily_rates(route_day_facts(_match(silver, pairs, DAILY_KEYS, "left_semi"), self.params))
+        before = self.parts.read(DAILY, self.parts.current(DAILY, before=batch_id), buckets)
+        if before is None:
+            daily = score_routes(rates, now, self.params)
         else:
-            kept_days = _match(
-                _match(prev_daily, routes, ROUTE_KEYS, "left_semi"), pairs, DAILY_KEYS,
-                "left_anti",
-            )
-            rescored = score_routes(
-                fresh_rates.unionByName(stored_cents(kept_days), allowMissingColumns=True),
-                now,
-                self.params,
-            )
-            daily_new = _match(prev_daily, routes, ROUTE_KEYS, "left_anti").unionByName(rescored)
-        hourly_src = _match(
-            silver.withColumn("scheduled_dep_hour", F.hour("scheduled_dep_ts")),
-            groups,
-            HOURLY_KEYS,
-            "left_semi",
-        ).drop("scheduled_dep_hour")
-        hourly_new = gold_hourly(hourly_src, now)
-        prev_hourly = self.store.load(HOURLY, committed.get(HOURLY))
-        if prev_hourly is not None:
-            hourly_new = _match(prev_hourly, groups, HOURLY_KEYS, "left_anti").unionByName(
-                hourly_new
-            )
-        self.store.write(daily_new, DAILY, batch_id)
-        self.store.write(hourly_new, HOURLY, batch_id)
-        groups.unpersist()
-        self.parts.commit(log)
-        self.store.commit([DAILY, HOURLY], batch_id)
+            days = _match(_match(before, routes, ROUTE_KEYS, "left_semi"), pairs, DAILY_KEYS, "left_anti")
+            scored = score_routes(rates.unionByName(stored_cents(days), allowMissingColumns=True), now, self.params)
+            daily = _match(before, routes, ROUTE_KEYS, "left_anti").unionByName(scored)
+        return self.parts.write(daily, route_key(), DAILY, batch_id, buckets)
+
+    def _refresh_hourly(
+        self, silver: DataFrame, groups: DataFrame, dates: list[str], now: datetime, batch_id: int
+    ) -> list[tuple]:
+        """Recounts the touched hourly groups; the others of their dates stay as they are."""
+        timed = silver.withColumn("scheduled_dep_hour", F.hour("scheduled_dep_ts"))
+        touched = _match(timed, groups, HOURLY_KEYS, "left_semi").drop("scheduled_dep_hour")
+        hourly = gold_hourly(touched, now)
+        before = self.parts.read(HOURLY, self.parts.current(HOURLY, before=batch_id), dates)
+        if before is not None:
+            hourly = _match(before, groups, HOURLY_KEYS, "left_anti").unionByName(hourly)
+        return self.parts.write(hourly, date_key("flight_date"), HOURLY, batch_id, dates)
 
     def _written(self, rows: DataFrame, table: str, batch_id: int) -> DataFrame:
         """The partitions a batch wrote for ``table`` from ``rows``, read back. A batch

@@ -171,3 +171,44 @@ def test_csv_landing_stream(spark, scratch):
     job.start(manifest_stream(spark, f"{root}/drop/*", 2)).awaitTermination()
     # CSV turns NULL into empty text and back into NULL, so the lines are the same.
     check_final(spark, job)
+
+
+def test_untouched_routes_and_dates_stay_as_they_are(spark, scratch):
+    root = f"{scratch}/files"
+    rows = manifest_rows()
+    drop(spark, f"{root}/drop", rows[:3], 0)
+    run(spark, root, 3)
+    parts = IncrementalFlights(spark, root, None).parts
+    before = {table: parts.current(table) for table in ("silver", "daily", "hourly")}
+    drop(spark, f"{root}/drop", rows[3:], 3)  # a better version of C, on FRA to LHR and 3 March
+    job = run(spark, root, 1)
+    check_final(spark, job)
+    for table in ("silver", "hourly"):
+        changed = {key for key, version in parts.current(table).items() if before[table].get(key) != version}
+        assert changed == {"2024-03-03"} and len(before[table]) == 3
+    changed = {key for key, version in parts.current("daily").items() if before["daily"].get(key) != version}
+    assert len(changed) == 1 and len(before["daily"]) == 2
+    entries = spark.read.parquet(f"{root}/winners").filter("batch = 1").collect()
+    assert {r["flight_id"] for r in entries} == {"C", None}
+
+
+def test_a_correction_can_empty_a_date(spark, scratch):
+    root = f"{scratch}/emptied"
+    lines = [("G", "AMS", "CDG", t(7), t(7), "5", "ON_TIME", "10", "g1.csv"),
+             ("G", "AMS", "CDG", t(8), t(8), "5", "ON_TIME", "10", "g2.csv")]
+    files = [("g1.csv", None, HEADER, "manual"), ("g2.csv", dt.datetime(2024, 3, 9), HEADER, "manual")]
+    drop(spark, f"{root}/drop", files, 0)
+    job = IncrementalFlights(spark, root, TableLineSource(spark.createDataFrame(lines, LINE_SCHEMA)))
+    job.start(manifest_stream(spark, f"{root}/drop/*", 1)).awaitTermination()
+    for table in (job.silver(), job.daily(), job.hourly()):
+        assert [r["flight_date"] for r in table.collect()] == [dt.date(2024, 3, 8)]
+    assert job.bronze().count() == 2
+
+
+def test_no_files_give_empty_tables(spark, scratch):
+    job = IncrementalFlights(spark, f"{scratch}/none", TableLineSource(lines_frame(spark)))
+    empty = spark.createDataFrame([], "file_name string, delivered_at timestamp, header array<string>, feed string")
+    job.process_batch(empty, 0)
+    bronze, silver, daily, hourly = full_rebuild(spark)
+    for got, like in ((job.bronze(), bronze), (job.silver(), silver), (job.daily(), daily), (job.hourly(), hourly)):
+        assert got.count() == 0 and got.dtypes == like.dtypes

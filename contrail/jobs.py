@@ -28,8 +28,9 @@ from contrail.operators.cleaning import rejected_flights as _rejected
 from contrail.operators.cleaning import silver_flights
 from contrail.operators.gold import gold_daily, gold_hourly, route_day_facts
 from contrail.plans.stages import FlightJob
+from contrail.sources.csv_landing import landed_headers, read_landed_csv
 from contrail.sources.feed import bronze_projection, feed_lines, logical_run_time, manifest
-from contrail.sources.tables import PathTables
+from contrail.sources.tables import CatalogTables, PathTables
 
 PARAMS = FlightParams()
 NAMES = TableNames()
@@ -104,8 +105,9 @@ def layers(spark: SparkSession, folder: str) -> Layers:
     return Layers(now, files, bronze, silver_flights(bronze, now, PARAMS))
 
 
-def _job(spark: SparkSession, label: str) -> FlightJob:
-    return FlightJob(spark, PathTables(workspace(spark, label)), PARAMS, NAMES)
+def _job(spark: SparkSession, label: str, tables: PathTables | CatalogTables | None = None) -> FlightJob:
+    """The gated job on ``tables``, by default on new ones."""
+    return FlightJob(spark, tables or PathTables(workspace(spark, label)), PARAMS, NAMES)
 
 
 def _feed(spark: SparkSession, folder: str):
@@ -127,6 +129,20 @@ def bronze_ingestion(spark: SparkSession, folder: str) -> DataFrame:
     return job.tables.read(spark, NAMES.bronze)
 
 
+def csv_ingestion(
+    spark: SparkSession, landing_root: str, now: datetime, tables: PathTables | CatalogTables | None = None
+) -> DataFrame:
+    """Bronze from the CSV files below ``landing_root`` themselves, each read by its own
+    header; checked, logged and gated. If a header lacks a required name, nothing is written."""
+    headers = landed_headers(spark, landing_root).persist()
+    job = _job(spark, "csv", tables)
+    result = job.run_bronze(read_landed_csv(spark, landing_root, headers), headers, now)
+    headers.unpersist()
+    if not result.passed:
+        raise Q.QualityGateError("bronze", result.failed)
+    return job.tables.read(spark, NAMES.bronze)
+
+
 @job
 def silver_transformation(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze, then one cleaned row per flight in Silver; each stage gated."""
@@ -175,10 +191,13 @@ def gold_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def gated_layer_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every layer with gates; one row of counts and where the run stopped."""
+def gated_layer_run(
+    spark: SparkSession, folder: str, tables: PathTables | CatalogTables | None = None
+) -> DataFrame:
+    """Run every layer with gates; one row of counts and where the run stopped. Runs on the
+    same ``tables`` replace the layers and share one quality log."""
     lines, files, now = _feed(spark, folder)
-    job = _job(spark, "gated")
+    job = _job(spark, "gated", tables)
     return job.gated_summary(job.run_gated(lines, files, now))
 
 

@@ -73,4 +73,5 @@ class CsvLineSource:
         self.multi_line = multi_line
 
     def lines_for(self, files: DataFrame) -> DataFrame:
-        return read_landed_csv(self.spark, self.landing_root, files, self.multi_line)
+        names = [row["file_name"] for row in files.select("file_name").collect()]  # of one batch
+        return read_landed_csv(self.spark, self.landing_root, names=names, multi_line=self.multi_line)

@@ -4,7 +4,7 @@ import csv
 import os
 
 
-from contrail.sources.csv_landing import read_landed_csv
+from contrail.sources.csv_landing import landed_headers, read_landed_csv
 
 # Made-up deliveries: different column orders, an extra free-text column with a
 # comma, a quote and a line break, padding and blank fields.
@@ -20,7 +20,6 @@ FILES = {
 
 
 def test_round_trip(spark, scratch):
-    rows = []
     for name, (header, body) in FILES.items():
         path = os.path.join(scratch, name)
         os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -28,9 +27,10 @@ def test_round_trip(spark, scratch):
             w = csv.writer(fh)
             w.writerow(header)
             w.writerows(body)
-        rows.append((name, header))
-    files = spark.createDataFrame(rows, "file_name string, header array<string>")
-    got = {r["flight_id"]: r for r in read_landed_csv(spark, scratch, files).collect()}
+    headers = {r["file_name"]: r["header"] for r in landed_headers(spark, scratch).collect()}
+    assert headers == {name: header for name, (header, _) in FILES.items()}
+    columns = FILES["d/2024/01/b.csv"][0]
+    got = {r["flight_id"]: r for r in read_landed_csv(spark, scratch, columns=columns).collect()}
     assert got["F1"]["origin"] == " ams " and got["F1"]["actual_dep"] is None
     assert got["F1"]["source_file"] == "d/2024/01/a.csv"
     assert got["F1"]["gate"] is None

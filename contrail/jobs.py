@@ -15,18 +15,26 @@ from __future__ import annotations
 import functools
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date, datetime
+from dataclasses import dataclass, replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.config import FlightParams, TableNames
-from contrail.operators import checklog, reports, versions
+from contrail.operators import checklog, reports, restatements, versions
 from contrail.operators import quality as Q
 from contrail.operators.cleaning import rejected_flights as _rejected
 from contrail.operators.cleaning import silver_flights
-from contrail.operators.gold import gold_daily, gold_hourly, route_day_facts
+from contrail.operators.gold import (
+    daily_route_performance,
+    day_facts_of_hours,
+    gold_hourly,
+    hourly_of_hours,
+    route_day_facts,
+    route_hour_facts,
+)
+from contrail.plans.publish import publish
 from contrail.plans.stages import FlightJob
 from contrail.sources.csv_landing import landed_headers, read_landed_csv
 from contrail.sources.feed import bronze_projection, feed_lines, logical_run_time, manifest
@@ -73,26 +81,27 @@ class Layers:
     files: DataFrame
     bronze: DataFrame
     silver: DataFrame
+    hours: DataFrame | None = None
 
     @property
     def facts(self) -> DataFrame:
-        return route_day_facts(self.silver, PARAMS)
+        return route_day_facts(self.silver, PARAMS) if self.hours is None else day_facts_of_hours(self.hours)
 
     @property
     def daily(self) -> DataFrame:
-        return gold_daily(self.silver, self.now, PARAMS)
+        return daily_route_performance(self.facts, self.now, PARAMS)
 
     @property
     def hourly(self) -> DataFrame:
-        return gold_hourly(self.silver, self.now)
+        return gold_hourly(self.silver, self.now) if self.hours is None else hourly_of_hours(self.hours, self.now)
 
-    def stored(self, spark: SparkSession, label: str) -> "Layers":
-        """The same layers with Silver written once to a new folder of the shared
-        checkpoint folder and read back, for queries that branch from Silver
-        several times (Spark would otherwise recompute the dedup per branch)."""
+    def counted(self, spark: SparkSession, label: str) -> "Layers":
+        """The same layers with the flights counted once per hour and route. These few rows
+        are stored in the shared checkpoint folder, and both Gold tables derive from them, for
+        queries that use them several times."""
         tables = PathTables(workspace(spark, label))
-        tables.overwrite(self.silver, NAMES.silver)
-        return Layers(self.now, self.files, self.bronze, tables.read(spark, NAMES.silver))
+        tables.overwrite(route_hour_facts(self.silver, PARAMS), "route_hours")
+        return replace(self, hours=tables.read(spark, "route_hours"))
 
 
 def layers(spark: SparkSession, folder: str) -> Layers:
@@ -201,6 +210,14 @@ def gated_layer_run(
     return job.gated_summary(job.run_gated(lines, files, now))
 
 
+@job
+def managed_table_publish(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Replace the layer tables of a catalog database, by default the current one, by a gated
+    run; per table, what the run did to it."""
+    lines, files, now = _feed(spark, folder)
+    return publish(_job(spark, "publish", CatalogTables(database)), lines, files, now)
+
+
 @job
 def quality_checks_union(spark: SparkSession, folder: str) -> DataFrame:
     """All check rows of one gated run, tagged by stage."""
@@ -253,6 +270,21 @@ def version_history(spark: SparkSession, folder: str) -> DataFrame:
     return versions.version_history(lay.bronze, lay.files, PARAMS)
 
 
+@job
+def gold_restatements(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+    """Daily route figures that deliveries after ``as_of`` changed, by default those of the
+    last 24 hours of the feed."""
+    lay = layers(spark, folder)
+    return restatements.gold_restatements(lay.bronze, lay.files, as_of or lay.now - timedelta(hours=24), PARAMS)
+
+
+@job
+def feed_line_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, how many of its lines were kept, repeated, outdated, rejected or without an id."""
+    lay = layers(spark, folder)
+    return restatements.feed_line_outcomes(lay.bronze, lay.files, PARAMS)
+
+
 @job
 def route_delay_percentiles(
     spark: SparkSession,
@@ -267,10 +299,10 @@ def route_delay_percentiles(
 @job
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of every layer, ungated, plus flagged route-days."""
-    lay = layers(spark, folder).stored(spark, "row-counts")
+    lay = layers(spark, folder).counted(spark, "row-counts")
     return Q.one_row(
         lay.bronze.agg(F.count(F.lit(1)).alias("bronze_rows")),
-        lay.silver.agg(F.count(F.lit(1)).alias("silver_rows")),
+        lay.hours.agg(F.coalesce(F.sum("scheduled_flights"), F.lit(0)).alias("silver_rows")),
         lay.daily.agg(
             F.count(F.lit(1)).alias("daily_rows"),
             F.count_if("delay_anomaly_flag").alias("anomaly_days"),
@@ -454,14 +486,14 @@ def top_anomalies(spark, folder, k: int = 12):
 @job
 def calendar_join(spark, folder):
     """Every date of the span with daily and hourly totals summed to the date."""
-    lay = layers(spark, folder).stored(spark, "calendar")
+    lay = layers(spark, folder).counted(spark, "calendar")
     return reports.calendar_join(lay.daily, lay.hourly)
 
 
 @job
 def route_report_json(spark: SparkSession, folder: str) -> DataFrame:
     """Write one JSON report per route to a folder; return (route, report) as written."""
-    lay = layers(spark, folder).stored(spark, "route-reports-silver")
+    lay = layers(spark, folder).counted(spark, "route-reports-hours")
     docs = reports.route_reports(lay.daily, lay.facts)
     out = workspace(spark, "route-reports")
     reports.write_route_reports(docs, out)
@@ -470,6 +502,36 @@ def route_report_json(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
+def network_report_json(
+    spark: SparkSession, folder: str, tables: PathTables | CatalogTables | None = None
+) -> DataFrame:
+    """Write the network-wide JSON report, built from stored layer tables; return it as written.
+    The layers are first built on ``tables``, whether or not their checks pass."""
+    lines, files, now = _feed(spark, folder)
+    job = _job(spark, "network-report", tables)
+    run = job.run_ungated(lines, files, now)
+    silver, daily = (job.tables.read(spark, name) for name in (NAMES.silver, NAMES.daily))
+    rows = {name: run.rows(name) for name in ("bronze_rows", "silver_rows", "daily_rows", "hourly_rows")}
+    report = reports.network_report(route_day_facts(silver, PARAMS), daily, job.checks_union(run), rows)
+    out = workspace(spark, "network-report-json")
+    report.write.text(out)
+    return spark.read.text(out).withColumnRenamed("value", "report")
+
+
+@job
+def measure_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Store both Gold tables, then the report page's measures for every choice of its slicers
+    as a table; return it as written."""
+    lay = layers(spark, folder).counted(spark, "cube-hours")
+    tables = PathTables(workspace(spark, "cube"))
+    tables.overwrite(lay.daily, NAMES.daily)
+    tables.overwrite(lay.hourly, NAMES.hourly)
+    cube = reports.measure_cube(tables.read(spark, NAMES.daily), tables.read(spark, NAMES.hourly))
+    tables.overwrite(cube, "measure_cube")
+    return tables.read(spark, "measure_cube")
+
+
 @job
 def delay_bucket_mix(spark, folder):
     """Flights per Silver delay bucket per route and date."""

@@ -515,3 +515,63 @@ SELECT f.file_name, f.feed, CAST(f.delivered_at AS TIMESTAMP) AS delivered_at,
        CAST(coalesce(p.late_lines, 0) AS BIGINT) AS late_lines
 FROM feed_files f LEFT JOIN per_file p ON p.source_file = f.file_name"""
 ).replace("\n)\n, lag AS", "\n), lag AS")
+
+_EARLY = LAYERS_CTE.replace("feed_files", "early_files")
+_FIGURES = (
+    "scheduled_flights", "cancelled_flights", "passenger_count", "avg_delay_min", "on_time_pct", "delay_anomaly_flag",
+)
+
+GOLD_RESTATEMENTS_SQL = f"""WITH after_build AS (SELECT * FROM (WITH {LAYERS_CTE} SELECT * FROM daily)),
+before_build AS (SELECT * FROM (WITH early_files AS (
+  SELECT * FROM feed_files WHERE delivered_at <= (SELECT max(delivered_at) - INTERVAL 24 HOUR FROM feed_files)),
+{_EARLY} SELECT * FROM daily))
+SELECT coalesce(a.flight_date, b.flight_date) AS flight_date, coalesce(a.origin, b.origin) AS origin,
+       coalesce(a.dest, b.dest) AS dest,
+       CASE WHEN b.origin IS NULL THEN 'added' WHEN a.origin IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       {", ".join(f"b.{c} AS {c}_before, a.{c} AS {c}_after" for c in _FIGURES)}
+FROM after_build a FULL JOIN before_build b
+  ON a.flight_date IS NOT DISTINCT FROM b.flight_date AND a.origin = b.origin AND a.dest = b.dest
+WHERE a.origin IS NULL OR b.origin IS NULL OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _FIGURES)}"""
+
+_SAID = ("origin", "dest", "scheduled_dep_ts", "actual_dep_ts", "delay_min", "status", "pax_count")
+
+FEED_LINE_OUTCOMES_SQL = _with(
+    f"""SELECT f.file_name, CAST(f.delivered_at AS TIMESTAMP) AS delivered_at, count(l.kind) AS lines,
+       {", ".join(f"count(*) FILTER (WHERE l.kind = '{k}') AS {k}_lines" for k in ("silver", "repeated", "outdated", "rejected", "unidentified"))}
+FROM feed_files f LEFT JOIN (
+  SELECT c.source_file, CASE
+      WHEN coalesce(c.flight_id, '') = '' THEN 'unidentified'
+      WHEN c.rn = 1 AND coalesce(c.origin, '') <> '' AND coalesce(c.dest, '') <> '' THEN 'silver'
+      WHEN c.rn = 1 THEN 'rejected'
+      WHEN {" AND ".join(f"c.{c} IS NOT DISTINCT FROM w.{c}" for c in _SAID)} THEN 'repeated'
+      ELSE 'outdated' END AS kind
+  FROM (SELECT *, row_number() OVER (PARTITION BY flight_id
+      ORDER BY actual_dep_ts DESC NULLS LAST, delay_min DESC NULLS LAST, pax_count DESC NULLS LAST,
+               source_file, raw_origin NULLS LAST, raw_dest NULLS LAST, raw_status NULLS LAST,
+               raw_scheduled_dep NULLS LAST) AS rn FROM cleaned) c
+  LEFT JOIN winners w ON c.flight_id = w.flight_id) l ON l.source_file = f.file_name
+GROUP BY f.file_name, f.delivered_at"""
+)
+
+_SLICES = {
+    "all": (), "date": ("flight_date",), "origin": ("origin",), "route": ("route",),
+    "origin+date": ("origin", "flight_date"), "route+date": ("route", "flight_date"),
+}
+
+
+def _slice(slicing: str, columns: tuple[str, ...]) -> str:
+    kinds = {"flight_date": "DATE", "origin": "VARCHAR", "route": "VARCHAR"}
+    keys = ", ".join(f"{c}" if c in columns else f"CAST(NULL AS {kind}) AS {c}" for c, kind in kinds.items())
+    group = f"GROUP BY {', '.join(columns)}" if columns else ""
+    return f"""SELECT '{slicing}' AS slicing, {keys}, avg(avg_delay_min) AS avg_delay_min,
+       avg(on_time_pct) AS on_time_pct, avg(cancellation_rate) AS cancellation_rate,
+       count(*) FILTER (WHERE delay_anomaly_flag) AS anomalous_days,
+       CAST(sum(passenger_throughput) AS BIGINT) AS passenger_throughput FROM stacked {group}"""
+
+
+MEASURE_CUBE_SQL = f"""WITH {LAYERS_CTE},
+stacked AS (
+  SELECT flight_date, origin, route, avg_delay_min, on_time_pct, cancellation_rate, delay_anomaly_flag,
+         NULL AS passenger_throughput FROM daily
+  UNION ALL SELECT flight_date, origin, route, NULL, NULL, NULL, NULL, passenger_throughput FROM hourly)
+{" UNION ALL ".join(_slice(*item) for item in _SLICES.items())}"""

@@ -51,26 +51,50 @@ def operated() -> Column:
     return F.col("status").isNotNull() & (F.col("status") != F.lit(CANCELLED))
 
 
-def route_day_facts(silver: DataFrame, params: FlightParams = FlightParams()) -> DataFrame:
+def _flight_counts(params: FlightParams) -> dict[str, Column]:
+    limit = params.on_time_delay_threshold_minutes
+    return {
+        "scheduled_flights": F.count(F.lit(1)),
+        "operated_flights": F.count_if(operated()),
+        "cancelled_flights": F.count_if(F.col("status") == F.lit(CANCELLED)),
+        "passenger_count": F.sum("pax_count").cast("long"),
+        "delay_total": F.sum(F.when(operated(), F.col("delay_min"))).cast("long"),
+        "on_time_flights": F.count_if(operated() & (F.col("delay_min") <= F.lit(limit))),
+    }
+
+
+def route_day_facts(
+    silver: DataFrame, params: FlightParams = FlightParams(), within: Sequence[str] = ()
+) -> DataFrame:
     """Per date and route: scheduled, operated, cancelled and on-time flights,
     passengers (cancelled included, NULL if all NULL) and the exact total delay of
     operated flights. A NULL date is its own group. Partially aggregated before the
-    shuffle, so a hot route costs one row per map task."""
-    limit = params.on_time_delay_threshold_minutes
-    return (
-        silver.groupBy(*DAILY_KEYS)
-        .agg(
-            F.count(F.lit(1)).alias("scheduled_flights"),
-            F.count_if(operated()).alias("operated_flights"),
-            F.count_if(F.col("status") == F.lit(CANCELLED)).alias("cancelled_flights"),
-            F.sum("pax_count").cast("long").alias("passenger_count"),
-            F.sum(F.when(operated(), F.col("delay_min"))).cast("long").alias("delay_total"),
-            F.count_if(operated() & (F.col("delay_min") <= F.lit(limit))).alias(
-                "on_time_flights"
-            ),
-        )
-        .withColumn("route", route_label())
-    )
+    shuffle, so a hot route costs one row per map task. ``within`` names further columns
+    to count apart."""
+    counts = [count.alias(name) for name, count in _flight_counts(params).items()]
+    return silver.groupBy(*within, *DAILY_KEYS).agg(*counts).withColumn("route", route_label())
+
+
+def route_hour_facts(silver: DataFrame, params: FlightParams = FlightParams()) -> DataFrame:
+    """The counts of ``route_day_facts`` and the delayed flights, per date, scheduled hour and
+    route. Both Gold tables follow from these few rows, so that a report over both of them
+    reads the flights once."""
+    counts = [count.alias(name) for name, count in _flight_counts(params).items()]
+    hours = silver.withColumn("scheduled_dep_hour", F.hour("scheduled_dep_ts"))
+    return hours.groupBy(*HOURLY_KEYS).agg(*counts, F.count_if("delay_flag").alias("delayed_flights"))
+
+
+def day_facts_of_hours(hours: DataFrame) -> DataFrame:
+    """``route_day_facts`` from ``route_hour_facts``."""
+    names = _flight_counts(FlightParams())
+    return hours.groupBy(*DAILY_KEYS).agg(*[F.sum(n).alias(n) for n in names]).withColumn("route", route_label())
+
+
+def hourly_of_hours(hours: DataFrame, loaded_at: datetime | Column) -> DataFrame:
+    """The hourly volume table from ``route_hour_facts``."""
+    loaded = loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at)
+    named = hours.withColumnRenamed("passenger_count", "passenger_throughput")
+    return named.withColumns({"route": route_label(), "gold_loaded_at": loaded.cast("timestamp")}).select(*HOURLY_COLUMNS)
 
 
 def zscore_from_units(units: str, keys: Sequence[str], places: int = 3) -> Column:
@@ -120,12 +144,13 @@ def score_routes(
     rates: DataFrame,
     loaded_at: datetime | Column,
     params: FlightParams = FlightParams(),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The route z-score of the rounded mean delay, the anomaly flag and the load
     time, over every row of each route. The window reshuffles only the daily rows
-    (one per route-day), never flights."""
+    (one per route-day), never flights. ``within`` names further columns to score apart."""
     loaded = loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at)
-    z = zscore_from_units("avg_delay_cents", ROUTE_KEYS)
+    z = zscore_from_units("avg_delay_cents", (*within, *ROUTE_KEYS))
     return (
         rates.withColumn("delay_z_score", z)
         .withColumns(
@@ -137,7 +162,7 @@ def score_routes(
                 "gold_loaded_at": loaded.cast("timestamp"),
             }
         )
-        .select(*DAILY_COLUMNS)
+        .select(*within, *DAILY_COLUMNS)
     )
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from contrail.functions import route_label
 from contrail.functions.metrics import CANCELLED
+from contrail.operators.checklog import check_unit
+from contrail.operators.quality import one_row
 
 
 WEIGHTED_COLUMNS = (
@@ -308,21 +310,26 @@ def calendar_join(daily: DataFrame, hourly: DataFrame) -> DataFrame:
 # Route report documents ----------------------------------------------------
 
 
+def _metrics() -> Column:
+    """The flight-weighted values under the names that documents use."""
+    return F.struct(
+        F.col("scheduled_flights").alias("scheduledFlights"),
+        F.col("operated_flights").alias("operatedFlights"),
+        F.col("cancelled_flights").alias("cancelledFlights"),
+        F.col("on_time_flights").alias("onTimeFlights"),
+        F.col("passenger_count").alias("passengerCount"),
+        F.col("avg_delay_min").alias("avgDelay"),
+        F.col("on_time_pct").alias("onTimePct"),
+        F.col("cancellation_rate").alias("cancellationRate"),
+    )
+
+
 def route_reports(daily: DataFrame, facts: DataFrame) -> DataFrame:
     """One JSON document per route: flight-weighted metrics, the on-time trend and
     the flagged days (by |z| descending, then date)."""
     summary = route_summary(facts).select(
         "route",
-        F.struct(
-            F.col("scheduled_flights").alias("scheduledFlights"),
-            F.col("operated_flights").alias("operatedFlights"),
-            F.col("cancelled_flights").alias("cancelledFlights"),
-            F.col("on_time_flights").alias("onTimeFlights"),
-            F.col("passenger_count").alias("passengerCount"),
-            F.col("avg_delay_min").alias("avgDelay"),
-            F.col("on_time_pct").alias("onTimePct"),
-            F.col("cancellation_rate").alias("cancellationRate"),
-        ).alias("metrics"),
+        _metrics().alias("metrics"),
     )
     trend = route_trends(daily).select(
         "route",
@@ -387,6 +394,83 @@ def write_route_reports(reports: DataFrame, folder: str) -> None:
     reports.select("report").write.mode("overwrite").text(folder)
 
 
+# Network report document -----------------------------------------------------
+
+
+def _finite(value: str) -> Column:
+    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), F.col(value))
+
+
+def network_report(facts: DataFrame, daily: DataFrame, checks: DataFrame, rows: dict[str, int]) -> DataFrame:
+    """One JSON document for the whole network: date coverage, flight-weighted metrics, the rows
+    of each layer, the on-time trend, the flagged days (by |z| descending, then route and date)
+    and all quality checks. The trend is bounded by the calendar, the checks by their number.
+    NULL, NaN and infinity are null."""
+    iso = {name: F.date_format(name, "yyyy-MM-dd") for name in ("first_date", "last_date", "flight_date")}
+    coverage = data_coverage(daily).select(
+        iso["last_date"].alias("generatedAt"),
+        F.struct(iso["first_date"].alias("start"), iso["last_date"].alias("end"), "days").alias("coverage"),
+    )
+    metrics = network_kpis(facts).select(_metrics().alias("metrics"))
+    trend = network_trend(daily).agg(
+        F.sort_array(F.collect_list(F.struct(iso["flight_date"].alias("date"), F.col("on_time_pct").alias("value")))).alias("trend")
+    )
+    flagged = anomaly_alerts(daily).select(
+        F.struct(
+            (-F.abs("delay_z_score")).alias("by"), F.col("route").alias("of"), F.col("flight_date").isNull().alias("undated"), "flight_date",
+            F.struct(
+                iso["flight_date"].alias("date"), "route", F.col("avg_delay_min").alias("avgDelay"), F.col("delay_z_score").alias("zScore"),
+                F.col("cancellation_rate").alias("cancellationRate"), F.col("scheduled_flights").alias("flightCount"),
+            ).alias("day"),
+        ).alias("flagged")
+    )
+    anomalies = flagged.agg(F.sort_array(F.collect_list("flagged"))["day"].alias("anomalies"))
+    layer = F.array_position(F.array(*map(F.lit, ("bronze", "silver", "gold"))), F.col("pipeline_stage"))
+    listed = checks.select(
+        F.struct(
+            layer.alias("by"), F.col("check_name").alias("of"),
+            F.struct(
+                F.col("pipeline_stage").alias("layer"), F.col("check_name").alias("name"), _finite("check_value").alias("actual"),
+                _finite("threshold").alias("threshold"), "passed", check_unit().alias("type"),
+            ).alias("check"),
+        ).alias("listed")
+    )
+    quality = listed.agg(F.sort_array(F.collect_list("listed"))["check"].alias("quality"))
+    names = {"bronze_rows": "bronzeRows", "silver_rows": "silverRows", "daily_rows": "goldDailyRows", "hourly_rows": "goldHourlyRows"}
+    pipeline = F.struct(*[F.lit(rows[name]).cast("long").alias(label) for name, label in names.items()])
+    parts = ("generatedAt", "coverage", "metrics", "pipeline", "trend", "anomalies", "quality")
+    whole = one_row(coverage, metrics, trend, anomalies, quality).withColumn("pipeline", pipeline)
+    return whole.select(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}).alias("report"))
+
+
+# Measure cube ------------------------------------------------------------------
+
+#: The slicers that are set, and the columns they fix.
+SLICINGS = {
+    "date": ("flight_date",), "origin": ("origin",), "route": ("route",),
+    "origin+date": ("origin", "flight_date"), "route+date": ("route", "flight_date"),
+}
+
+
+def measure_cube(daily: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The report page's measures for every choice of its slicers: one row per slicing and
+    combination of values. Both tables are stacked, so that one aggregation over grouping sets
+    gives all slicings; only the whole network is counted apart, as it has a row even without
+    flights."""
+    slicers = ("flight_date", "origin", "route")
+    stacked = daily.select(*slicers, "avg_delay_min", "on_time_pct", "cancellation_rate", "delay_anomaly_flag").unionByName(
+        hourly.select(*slicers, "passenger_throughput"), allowMissingColumns=True
+    )
+    measures = [*_measures(), F.sum("passenger_throughput").cast("long").alias("passenger_throughput")]
+    sets = [[F.col(name) for name in names] for names in SLICINGS.values()]
+    left_out = {sum(4 >> k for k, name in enumerate(slicers) if name not in names): slicing for slicing, names in SLICINGS.items()}
+    slicing = F.coalesce(*[F.when(F.grouping_id() == bits, name) for bits, name in left_out.items()])
+    sliced = stacked.groupingSets(sets, *slicers).agg(slicing.alias("slicing"), *measures)
+    whole = stacked.agg(F.lit("all").alias("slicing"), *measures)
+    columns = ("slicing", *slicers, "avg_delay_min", "on_time_pct", "cancellation_rate", "anomalous_days", "passenger_throughput")
+    return sliced.unionByName(whole, allowMissingColumns=True).select(*columns)
+
+
 # Delay bucket mix ------------------------------------------------------------
 
 

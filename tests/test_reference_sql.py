@@ -21,7 +21,8 @@ CASES = {
         "measure_cancellation_rate", "measure_anomalous_days", "measure_passenger_throughput",
         "kpi_cards", "route_measures_unweighted", "on_time_trend_unweighted",
         "throughput_by_hour", "top_routes_weighted", "top_routes_unweighted", "top_anomalies",
-        "calendar_join", "delay_bucket_mix", "feed_delivery_lag",
+        "calendar_join", "delay_bucket_mix", "feed_delivery_lag", "gold_restatements",
+        "feed_line_outcomes", "measure_cube",
     ]
 }
 

@@ -57,8 +57,6 @@ from contrail.sources.snapshots import PART, PartitionedSnapshots
 SILVER, DAILY, HOURLY = "silver", "daily", "hourly"
 LAYERS = ("bronze", SILVER, DAILY, HOURLY)
 STATE_COLUMNS = CLEANED_COLUMNS + ("silver_loaded_at", "loaded_batch")
-#: A bucket holds this share of the flights, or of the routes.
-FLIGHT_BUCKETS, ROUTE_BUCKETS = 1024, 256
 
 
 def date_key(ts: str = "scheduled_dep_ts") -> Column:
@@ -66,11 +64,6 @@ def date_key(ts: str = "scheduled_dep_ts") -> Column:
     return F.coalesce(F.date_format(F.to_date(ts), "yyyy-MM-dd"), F.lit("none"))
 
 
-def route_key() -> Column:
-    """Partition key of a daily row: the bucket of its route."""
-    return F.pmod(F.hash(*ROUTE_KEYS), F.lit(ROUTE_BUCKETS)).cast("string")
-
-
 def _match(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
     """Semi or anti join on ``keys`` where NULL equals NULL."""
     cond: Column = reduce(
@@ -91,6 +84,10 @@ class IncrementalFlights:
     ``CsvLineSource``). ``layers`` names the tables to keep, Bronze first; each Gold table
     needs Silver. The batch time is the logical time of the batch (its latest delivery)
     unless ``wall_clock`` is set or no file has one.
+
+    ``flight_buckets`` and ``route_buckets`` part the winners log and the daily table. A batch
+    writes a file for each bucket it touches, so take as many as give files of a good size,
+    and keep the numbers for the life of ``root``.
     """
 
     def __init__(
@@ -101,6 +98,8 @@ class IncrementalFlights:
         params: FlightParams = FlightParams(),
         wall_clock: bool = False,
         layers: Sequence[str] = LAYERS,
+        flight_buckets: int = 32,
+        route_buckets: int = 16,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -108,6 +107,8 @@ class IncrementalFlights:
         self.params = params
         self.wall_clock = wall_clock
         self.layers = set(layers)
+        self.flight_buckets = flight_buckets
+        self.route_key = F.pmod(F.hash(*ROUTE_KEYS), F.lit(route_buckets)).cast("string")
         self.parts = PartitionedSnapshots(spark, f"{self.root}/state")
 
     # Readers -----------------------------------------------------------------
@@ -193,7 +194,7 @@ class IncrementalFlights:
     def _merge(self, landed: DataFrame, now: datetime, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
         """The flights whose winner this batch changed: their new versions, appended to the
         log, and their old ones."""
-        bucket = F.pmod(F.hash("flight_id"), F.lit(FLIGHT_BUCKETS))
+        bucket = F.pmod(F.hash("flight_id"), F.lit(self.flight_buckets))
         fresh = clean_departures(landed, self.params).withColumns(
             {"silver_loaded_at": F.lit(now).cast("timestamp"), "loaded_batch": F.lit(batch_id), "bucket": bucket}
         )
@@ -228,7 +229,7 @@ class IncrementalFlights:
         """Recounts the touched route-days and scores all days of their routes again."""
         pairs = groups.select(*DAILY_KEYS).distinct()
         routes = pairs.select(*ROUTE_KEYS).distinct()
-        buckets = _keys(routes, route_key())
+        buckets = _keys(routes, self.route_key)
         rates = daily_rates(route_day_facts(_match(silver, pairs, DAILY_KEYS, "left_semi"), self.params))
         before = self.parts.read(DAILY, self.parts.current(DAILY, before=batch_id), buckets)
         if before is None:
@@ -237,7 +238,7 @@ class IncrementalFlights:
             days = _match(_match(before, routes, ROUTE_KEYS, "left_semi"), pairs, DAILY_KEYS, "left_anti")
             scored = score_routes(rates.unionByName(stored_cents(days), allowMissingColumns=True), now, self.params)
             daily = _match(before, routes, ROUTE_KEYS, "left_anti").unionByName(scored)
-        return self.parts.write(daily, route_key(), DAILY, batch_id, buckets)
+        return self.parts.write(daily, self.route_key, DAILY, batch_id, buckets)
 
     def _refresh_hourly(
         self, silver: DataFrame, groups: DataFrame, dates: list[str], now: datetime, batch_id: int

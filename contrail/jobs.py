@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.config import FlightParams, TableNames
-from contrail.operators import checklog, reports, restatements, versions
+from contrail.operators import checklog, incidents, reports, restatements, versions
 from contrail.operators import quality as Q
 from contrail.operators.cleaning import rejected_flights as _rejected
 from contrail.operators.cleaning import silver_flights
@@ -532,6 +532,21 @@ def measure_cube(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read(spark, "measure_cube")
 
 
+@job
+def airport_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """An airport's flagged route-days on consecutive dates, one row per incident."""
+    return incidents.airport_incidents(layers(spark, folder).daily)
+
+
+@job
+def unread_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Formats of times and numbers that the cleaning cannot read."""
+    from contrail.operators.feedcheck import unread_formats as formats
+
+    lay = layers(spark, folder)
+    return formats(lay.bronze, lay.files, PARAMS.timestamp_pattern)
+
+
 @job
 def delay_bucket_mix(spark, folder):
     """Flights per Silver delay bucket per route and date."""

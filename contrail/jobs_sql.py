@@ -575,3 +575,30 @@ stacked AS (
          NULL AS passenger_throughput FROM daily
   UNION ALL SELECT flight_date, origin, route, NULL, NULL, NULL, NULL, passenger_throughput FROM hourly)
 {" UNION ALL ".join(_slice(*item) for item in _SLICES.items())}"""
+
+AIRPORT_INCIDENTS_SQL = _with(
+    """SELECT origin, first_date, last_date, count(*) FILTER (WHERE delay_anomaly_flag) AS anomaly_days,
+       count(*) AS route_days, count(DISTINCT CASE WHEN delay_anomaly_flag THEN dest END) AS routes,
+       CAST(sum(CASE WHEN delay_anomaly_flag THEN scheduled_flights END) AS BIGINT) AS scheduled_flights,
+       CAST(sum(CASE WHEN delay_anomaly_flag THEN cancelled_flights END) AS BIGINT) AS cancelled_flights,
+       CAST(sum(CASE WHEN delay_anomaly_flag THEN coalesce(passenger_count, 0) END) AS BIGINT) AS passenger_count,
+       first(delay_z_score ORDER BY delay_anomaly_flag DESC, abs(delay_z_score) DESC, delay_z_score DESC) AS peak_z_score
+FROM daily JOIN (
+  SELECT origin, min(flight_date) AS first_date, max(flight_date) AS last_date FROM (
+    SELECT origin, flight_date, flight_date - CAST(row_number() OVER (PARTITION BY origin ORDER BY flight_date) AS INTEGER) AS run
+    FROM (SELECT DISTINCT origin, flight_date FROM daily WHERE delay_anomaly_flag AND flight_date IS NOT NULL))
+  GROUP BY origin, run) incident USING (origin)
+WHERE flight_date BETWEEN first_date AND last_date GROUP BY origin, first_date, last_date"""
+)
+
+_READ = {
+    "scheduled_dep": _ts("scheduled_dep"), "actual_dep": _ts("actual_dep"), "delay_min": _int("delay_min"), "pax_count": _int("pax_count"),
+}
+
+UNREAD_FORMATS_SQL = _with(
+    f"""SELECT column_name, regexp_replace(value, '[0-9]', '9', 'g') AS format, count(*) AS lines,
+       count(DISTINCT nullif(trim(flight_id, ' '), '')) AS flights, min(value) AS example,
+       CAST(min(delivered_at) AS TIMESTAMP) AS first_delivered_at, CAST(max(delivered_at) AS TIMESTAMP) AS last_delivered_at
+FROM ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value, flight_id, source_file FROM bronze WHERE {c} IS NOT NULL AND {read} IS NULL" for c, read in _READ.items())})
+JOIN feed_files ON source_file = file_name GROUP BY ALL"""
+)

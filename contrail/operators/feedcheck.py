@@ -71,3 +71,32 @@ def delivery_lag(
         (F.col("sum_us").cast("double") / (F.col("dated_lines") * hours)).alias("mean_lag_hours"),
         F.coalesce("late_lines", F.lit(0)).cast("long").alias("late_lines"),
     )
+
+
+def unread_formats(bronze: DataFrame, files: DataFrame, pattern: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Per column and format, the values in which the cleaning finds no time or number: lines,
+    distinct flights, the smallest such value, and when the first and last of their files
+    landed. In a format, each digit is written as 9.
+
+    Lines with the same format of one flight and file are counted before the distinct flights
+    are, so a format that all lines share stays small."""
+    from contrail.functions import blank, parse_int_text, parse_timestamp, strip_spaces
+
+    read = {name: parse_timestamp(name, pattern) for name in ("scheduled_dep", "actual_dep")}
+    read |= {name: parse_int_text(name) for name in ("delay_min", "pax_count")}
+    unread = F.array_compact(F.array(*[
+        F.when(F.col(name).isNotNull() & value.isNull(), F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")))
+        for name, value in read.items()
+    ]))
+    flight = F.when(~blank("flight_id"), strip_spaces("flight_id"))
+    found = bronze.select("source_file", flight.alias("flight"), F.inline(unread)).withColumn("format", F.regexp_replace("value", "[0-9]", "9"))
+    counted = found.groupBy("column_name", "format", "flight", "source_file").agg(F.count("*").alias("lines"), F.min("value").alias("example"))
+    landed = files.select("file_name", F.col("delivered_at").cast("timestamp").alias("delivered_at"))
+    return (
+        counted.join(landed, F.col("source_file") == F.col("file_name"))
+        .groupBy("column_name", "format")
+        .agg(
+            F.sum("lines").alias("lines"), F.count_distinct("flight").alias("flights"), F.min("example").alias("example"),
+            F.min("delivered_at").alias("first_delivered_at"), F.max("delivered_at").alias("last_delivered_at"),
+        )
+    )

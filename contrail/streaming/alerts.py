@@ -1,19 +1,25 @@
 """Quality alerts kept current while rows are appended to the quality log.
 
-Each batch of new log rows is folded into the stored check state (latest row per
-run and check) and the alert list is recomputed from it; a newer run of a stage
-replaces that stage's alerts. The state grows with the log, not with flight data.
+Spark's streaming state holds the log rows of each run. A batch touches only the runs it has
+rows for, and hands each of them on as a whole. Of these and the runs that were the latest of
+their stage so far, the latest ones stay, and their failed checks are the alerts. So what is
+rewritten per batch is one run per stage, however long the log; a row that arrives late for an
+old run can make that run the latest again.
+
+For a long log, keep the state on disk: set ``spark.sql.streaming.stateStore.providerClass`` to
+Spark's RocksDB provider before the first start.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.operators.checklog import alerts_from_latest, check_state, combine_check_state
+from contrail.operators.checklog import alerts_from_latest, check_state, combine_check_state, latest_run_rows
 from contrail.sources.snapshots import SnapshotStore
 
-STATE, ALERTS = "check_state", "alerts"
+LATEST, ALERTS = "latest_runs", "alerts"
 
 
 class AlertStream:
@@ -25,19 +31,24 @@ class AlertStream:
     def alerts(self) -> DataFrame | None:
         return self.store.read(ALERTS)
 
-    def process_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if rows.isEmpty():
-            return
-        fresh = check_state(rows)
-        prev = self.store.read(STATE, before=batch_id)
-        state = combine_check_state(fresh if prev is None else prev.unionByName(fresh))
-        state = self.store.write(state, STATE, batch_id)
-        self.store.write(alerts_from_latest(state), ALERTS, batch_id)
-        self.store.commit([STATE, ALERTS], batch_id)
+    def process_batch(self, runs: DataFrame, batch_id: int) -> None:
+        """Takes the runs that have new rows, each with all its ``rows``."""
+        runs = runs.persist()  # a second action would go through the streaming state again
+        if not runs.isEmpty():
+            checks = combine_check_state(check_state(runs.select(F.inline("rows"))))
+            before = self.store.read(LATEST, before=batch_id)
+            if before is not None:
+                checks = checks.unionByName(before.join(runs.select("run_id"), "run_id", "left_anti"))
+            latest = self.store.write(latest_run_rows(checks), LATEST, batch_id)
+            self.store.write(alerts_from_latest(latest), ALERTS, batch_id)
+            self.store.commit([LATEST, ALERTS], batch_id)
+        runs.unpersist()
 
     def start(self, log_rows: DataFrame, checkpoint: str | None = None) -> StreamingQuery:
+        runs = log_rows.groupBy("run_id").agg(F.collect_list(F.struct(*log_rows.columns)).alias("rows"))
         return (
-            log_rows.writeStream.foreachBatch(self.process_batch)
+            runs.writeStream.outputMode("update")
+            .foreachBatch(self.process_batch)
             .option("checkpointLocation", checkpoint or f"{self.root}/checkpoint")
             .trigger(availableNow=True)
             .start()

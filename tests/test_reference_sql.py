@@ -22,7 +22,7 @@ CASES = {
         "kpi_cards", "route_measures_unweighted", "on_time_trend_unweighted",
         "throughput_by_hour", "top_routes_weighted", "top_routes_unweighted", "top_anomalies",
         "calendar_join", "delay_bucket_mix", "feed_delivery_lag", "gold_restatements",
-        "feed_line_outcomes", "measure_cube",
+        "feed_line_outcomes", "measure_cube", "airport_incidents", "unread_formats",
     ]
 }
 

@@ -42,8 +42,8 @@ from contrail.llm.text_arrays import distinct_in_rows, mix, shingles, text_slice
 @dataclass(frozen=True)
 class NearParams:
     """``width``: words in a shingle. ``percent``: least Jaccard similarity of a link.
-    ``bands`` of ``band_size`` sketch values. ``block``: shingles in a block of documents; one
-    task compares two blocks at a time."""
+    ``bands`` of ``band_size`` sketch values. ``block``: shingles in a block of documents,
+    of which it holds about a thousand at most; one task compares two blocks at a time."""
 
     width: int = 5
     percent: int = 80
@@ -188,8 +188,9 @@ def in_blocks(members: DataFrame, block: int) -> DataFrame:
 def _links(members: DataFrame, sets: DataFrame, params: NearParams) -> DataFrame:
     """Links in groups of ``members(group, member, label, probe, size)``."""
     kind = dict(members.dtypes)["member"]
+    weighed = members.withColumn("size", F.greatest("size", F.lit(params.block // 1000)))
     return (
-        in_blocks(members, params.block).join(sets, F.col("member") == F.col("id"))
+        in_blocks(weighed, params.block).join(sets, F.col("member") == F.col("id"))
         .select("group", "row", "column", "id", "label", "probe", "shingles")
         .groupBy("group", "row", "column")
         .applyInArrow(_similar(params.percent), f"a {kind}, b {kind}")

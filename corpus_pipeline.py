@@ -16,7 +16,7 @@ from contrail.llm.exact_dedup import without_duplicates
 from contrail.llm.jobs import word_tokenizer
 from contrail.llm.mixing import mix
 from contrail.llm.near_dedup import NearParams, without_near_duplicates
-from contrail.llm.packing import packed
+from contrail.llm.packing import PackParams, packed
 from contrail.llm.quality_rules import without_rejected
 from contrail.llm.storage import checkpoint_folder, read_table
 
@@ -44,7 +44,7 @@ def weigh(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents in sequences of 4096 tokens."""
-    return packed(docs, word_tokenizer())
+    return packed(docs, word_tokenizer(), PackParams(keep_words=False))
 
 
 STAGES = [

@@ -1,17 +1,22 @@
 """Packing documents into training windows with their lexical neighbours.
 
 A window of one long document, or of documents on one subject, teaches more than a
-window of strangers. Each shard of the corpus gets an inverted index with BM25 weights
-over token ids. A seed document opens a window; its most telling tokens are looked up in
-the index, and the best neighbours that are still unused fill the window one by one. The
-document that overflows is cut there, and its rest opens the next window as the new seed.
-
-A shard is a run of rows of one partition with bounded text, so packing needs no shuffle
-and memory does not grow with the corpus. Every window is full but the last of a partition.
+window of strangers. The corpus is cut into shards of documents that share their most
+telling terms, and each shard gets an inverted index with BM25 weights over token ids. A
+seed document opens a window; its most telling terms are looked up in the index, and the
+best neighbours that are still unused fill the window one by one. The document that
+overflows is cut there, and its rest opens the next window as the new seed.
+
+Texts are encoded once and stored as token ids, together with the number of documents that
+have each token. Weights therefore count the whole corpus. Documents are then sorted over
+all partitions by their two most telling terms, and a shard is a run of them with a bounded
+number of tokens: related documents meet wherever they were stored, and documents that all
+share their terms still spread over many tasks. Every window is full but the last of a
+partition.
 
 Rules for odd input: a null text counts as an empty one, which still has its end token;
 repeated rows are packed as often as they occur; ids may be null; an empty table gives no
-pieces; further columns are ignored.
+pieces; further columns are ignored. A very long text is a shard of its own.
 """
 
 from __future__ import annotations
@@ -23,24 +28,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from contrail.llm.storage import stored
 from contrail.llm.text_arrays import text_slices
 from contrail.llm.word_tokens import word_tokens
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+#: Text encoded at a time.
+ENCODED_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class PackParams:
     """``window``: tokens in a sequence. ``end_id``: closes each document.
-    ``shard_bytes``: text in one index. ``query_terms``: tokens looked up for a seed.
+    ``shard_tokens``: tokens in one index. ``query_terms``: tokens looked up for a seed.
     ``neighbours``: ranked for one look-up. ``k1``, ``b``: of BM25. ``keep_words``: a worker
     process remembers the words it has encoded for its next partition, which saves a quarter of
     the time; without it, other stages that the process serves find its memory free."""
 
     window: int = 4096
     end_id: int = 2
-    shard_bytes: int = 8 << 20
+    shard_tokens: int = 2_000_000
     query_terms: int = 12
     neighbours: int = 16
     k1: float = 1.2
@@ -48,10 +57,27 @@ class PackParams:
     keep_words: bool = True
 
 
+class Weights:
+    """BM25 weights from ``seen``, the number of documents with each token, followed by the
+    numbers of all documents and of all their tokens. A token that one document has tells
+    nothing about neighbours and weighs nothing."""
+
+    def __init__(self, seen: np.ndarray, params: PackParams):
+        spread, (docs, tokens) = seen[:-2], seen[-2:]
+        self.rarity = np.where(spread > 1, np.log1p((docs - spread + 0.5) / (spread + 0.5)), 0).astype(np.float32)
+        self.mean = tokens / max(docs, 1)
+        self.params = params
+
+    def of(self, tokens: np.ndarray, times: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """Of ``tokens`` that occur so many ``times`` in documents of these ``lengths``."""
+        k1, b = self.params.k1, self.params.b
+        return self.rarity[tokens] * times * (k1 + 1) / (times + k1 * (1 - b + b * lengths / self.mean))
+
+
 class Index:
-    """Postings of a shard's documents by token, with their BM25 weights."""
+    """The inverted index of a shard, and which of its documents are still unused."""
 
-    def __init__(self, docs: list[np.ndarray], params: PackParams):
+    def __init__(self, docs: list[np.ndarray], weights: Weights):
         lengths = np.fromiter(map(len, docs), np.int64, len(docs))
         keys = np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), lengths)
         keys, times = np.unique(keys, return_counts=True)
@@ -59,19 +85,21 @@ class Index:
         _, term, spread = np.unique(tokens, return_inverse=True, return_counts=True)
         self.ends = np.cumsum(spread)
         self.starts = self.ends - spread
-        rarity = np.log1p((len(docs) - spread + 0.5) / (spread + 0.5))
-        long = params.k1 * (1 - params.b + params.b * lengths / lengths.mean())
-        self.weights = rarity[term] * times * (params.k1 + 1) / (times + long[self.docs])
-        # The terms that tell most about each document, by weight.
-        order = np.lexsort((-self.weights, self.docs))
+        self.weights = weights.of(tokens, times, lengths[self.docs])
+        # The terms that tell most about each document, by weight; those that no other document
+        # of the shard has would find nothing.
+        shared = np.flatnonzero(spread[term] > 1)
+        order = shared[np.lexsort((-self.weights[shared], self.docs[shared]))]
         self.terms, self.of = term[order], np.searchsorted(self.docs[order], np.arange(len(docs) + 1))
         self.unused = np.ones(len(docs), bool)
         self.next = 0
-        self.params = params
+        self.params = weights.params
 
     def neighbours(self, seed: int) -> np.ndarray:
         """Unused documents that share telling terms with ``seed``, best first."""
         terms = self.terms[self.of[seed] : min(self.of[seed + 1], self.of[seed] + self.params.query_terms)]
+        if not len(terms):
+            return terms
         at = np.concatenate([np.arange(self.starts[t], self.ends[t]) for t in terms])
         scores = np.bincount(self.docs[at], self.weights[at], len(self.unused)) * self.unused
         most = min(self.params.neighbours, len(scores))
@@ -85,10 +113,10 @@ class Index:
         return self.next if self.next < len(self.unused) else None
 
 
-def reading_order(docs: list[np.ndarray], filled: int, params: PackParams) -> Iterator[int]:
+def reading_order(docs: list[np.ndarray], filled: int, weights: Weights) -> Iterator[int]:
     """The shard's documents in the order in which they fill windows, the first of which
     holds ``filled`` tokens already."""
-    index = Index(docs, params)
+    index, window = Index(docs, weights), weights.params.window
     seed, ranked = None, iter(())
     for _ in docs:
         chosen = next(ranked, None)
@@ -100,42 +128,98 @@ def reading_order(docs: list[np.ndarray], filled: int, params: PackParams) -> It
         index.unused[chosen] = False
         yield int(chosen)
         filled += len(docs[chosen])
-        if seed is None or filled >= params.window:
+        if seed is None or filled >= window:
             seed, ranked = chosen, iter(())
-            filled %= params.window
+            filled %= window
 
 
-def _packer(definition: str, params: PackParams):
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoder(definition: str, tokens: int, kind: np.dtype, params: PackParams):
+    """Token ids of every document. The last row of a partition has no document but ``seen``."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokens(definition)
-        end = np.array([params.end_id], np.uint32)
-        sequence, filled = None, 0
+        end = np.array([params.end_id], kind)
+        seen, row = np.zeros(tokens + 2, np.int64), None
         for batch in batches:
             at = 0
-            for first, last, _, _ in text_slices(batch.column(1), params.shard_bytes):
-                if sequence is None:
-                    sequence = batch.column(2)[0].as_py() << 32
-                texts = batch.column(1).slice(at, last - first)
-                docs = [np.append(ids, end) for ids in encoder.encode(texts)]
+            if row is None and len(batch):
+                row = batch.column(2)[0].as_py() << 33
+            for first, last, _, _ in text_slices(batch.column(1), ENCODED_BYTES):
+                n = last - first
+                docs = [np.append(ids.astype(kind), end) for ids in encoder.encode(batch.column(1).slice(at, n))]
+                for ids in docs:
+                    seen[np.unique(ids)] += 1
+                seen[-2:] += n, sum(map(len, docs))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).slice(at, n), pa.array(np.arange(row, row + n)),
+                        pa.array([ids.tobytes() for ids in docs], pa.binary()), pa.nulls(n, pa.list_(pa.int64())),
+                    ],
+                    ["doc_id", "row", "ids", "seen"],
+                )
+                at, row = at + n, row + n
+        if seen[-2]:
+            yield pa.RecordBatch.from_pylist(
+                [{"doc_id": None, "row": None, "ids": None, "seen": seen}],
+                pa.schema({"doc_id": pa.int64(), "row": pa.int64(), "ids": pa.binary(), "seen": pa.list_(pa.int64())}),
+            )
+        if not params.keep_words:
+            encoder.forget()
+
+    return encode
+
+
+def _documents(column: pa.Array, kind: np.dtype, size: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """A column of token ids in runs of rows of about ``size`` tokens, with their first row."""
+    at = 0
+    for first, last, data, starts in text_slices(column, size * kind.itemsize):
+        yield at, [data[a:b].view(kind) for a, b in zip(starts[:-1], starts[1:])]
+        at += last - first
+
+
+def _telling(weights: Weights, kind: np.dtype):
+    """Adds the two terms of each document that weigh most, as ``first`` and ``second``."""
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = np.full((len(batch), 2), -1, np.int32)
+            for at, docs in _documents(batch.column(2), kind, weights.params.shard_tokens):
+                for i, ids in enumerate(docs, at):
+                    terms, times = np.unique(ids, return_counts=True)
+                    weight = weights.of(terms, times, len(ids))
+                    best = np.argsort(-weight, kind="stable")[:2]
+                    most[i, : len(best)] = np.where(weight[best] > 0, terms[best].astype(np.int32), -1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(most[:, 0]), pa.array(most[:, 1])], ["doc_id", "row", "ids", "first", "second"]
+            )
+
+    return tell
+
+
+def _packer(weights: Weights, kind: np.dtype):
+    window = weights.params.window
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence, filled = None, 0
+        for batch in batches:
+            if sequence is None and len(batch):
+                sequence = batch.column(2)[0].as_py() << 32
+            for at, docs in _documents(batch.column(1), kind, weights.params.shard_tokens):
                 rows = []
-                for i in reading_order(docs, filled, params):
+                for i in reading_order(docs, filled, weights):
                     start, ids = 0, docs[i]
                     while start < len(ids):
-                        length = min(len(ids) - start, params.window - filled)
+                        length = min(len(ids) - start, window - filled)
                         rows.append((i, start, length, ids[start : start + length].astype("<u4").tobytes(), len(ids), sequence, filled))
                         start, filled = start + length, filled + length
-                        if filled == params.window:
+                        if filled == window:
                             sequence, filled = sequence + 1, 0
                 which, *values = zip(*rows)
-                ids_of = batch.column(0).slice(at, last - first).take(pa.array(which))
                 types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays(
-                    [ids_of, *map(pa.array, values, types)],
+                    [batch.column(0).slice(at, len(docs)).take(pa.array(which)), *map(pa.array, values, types)],
                     ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
                 )
-                at += last - first
-        if not params.keep_words:
-            encoder.forget()
 
     return pack
 
@@ -147,5 +231,23 @@ def packed(docs: DataFrame, tokenizer: str, params: PackParams = PackParams()) -
     tokens do not cross white space; it is read here and sent to the tasks."""
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")), F.spark_partition_id().cast("long").alias("part"))
-    return rows.mapInArrow(_packer(definition, params), PIECES)
+    tokens = max(max(Tokenizer.from_str(definition).get_vocab().values()), params.end_id) + 1
+    kind = np.dtype("<u2" if tokens <= 1 << 16 else "<u4")
+    part = F.spark_partition_id().cast("long").alias("part")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")), part)
+    encoded = stored(texts.mapInArrow(_encoder(definition, tokens, kind, params), "doc_id long, row long, ids binary, seen array<long>"))
+
+    # One number per token of the vocabulary.
+    totals = encoded.where("seen is not null").select(F.posexplode("seen")).groupBy("pos").agg(F.sum("col").alias("docs"))
+    seen = np.zeros(tokens + 2, np.int64)
+    for pos, count in totals.where("docs > 0").collect():
+        seen[pos] = count
+    weights = Weights(seen, params)
+
+    told = stored(
+        encoded.where("ids is not null").select("doc_id", "row", "ids")
+        .mapInArrow(_telling(weights, kind), "doc_id long, row long, ids binary, first int, second int")
+    )
+    order = ["first", "second", "row"]
+    related = told.repartitionByRange(*order).sortWithinPartitions(*order)
+    return related.select("doc_id", "ids", part).mapInArrow(_packer(weights, kind), PIECES)

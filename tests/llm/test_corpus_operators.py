@@ -77,7 +77,7 @@ def test_shards_are_balanced_and_keep_equal_texts_together(docs):
 
 def test_packed_pieces_give_every_document_back(docs):
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    pieces = packed(docs, TOKENIZER, PackParams(window=64, shard_bytes=20_000)).collect()
+    pieces = packed(docs, TOKENIZER, PackParams(window=64, shard_tokens=5_000)).collect()
     for doc_id, text, *_ in corpus():
         own = sorted((p for p in pieces if p["doc_id"] == doc_id), key=lambda p: p["start"])
         ids = np.frombuffer(b"".join(p["ids"] for p in own), "<u4").tolist()
@@ -89,6 +89,19 @@ def test_packed_pieces_give_every_document_back(docs):
     assert max(fill.values()) == 64 and sum(f < 64 for f in fill.values()) <= 2
 
 
+def test_related_documents_of_far_partitions_share_windows(spark):
+    """Ten subjects with made-up words of their own, each spread over all partitions."""
+    draw = random.Random(3)
+    subjects = [["".join(draw.choices("bdfgklmnprstvz", k=1)) + s + e for s in "aeiou" for e in (f"x{k}q", f"k{k}w")] for k in "abcdefghij"]
+    common = SYLLABLES["aa"]
+    rows = [(i, " ".join(draw.choices(subjects[i % 10], k=12) + draw.choices(common, k=20))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8, "doc_id")
+    windows = {}
+    for p in packed(docs, TOKENIZER, PackParams(window=512)).collect():
+        windows.setdefault(p["sequence_id"], set()).add(p["doc_id"] % 10)
+    assert sum(map(len, windows.values())) <= 2.5 * len(windows)
+
+
 def test_held_out_documents_get_their_language(docs):
     got = {r["doc_id"]: r for r in languages(docs, F.col("doc_id") % 4 != 2, ProfileParams(length=50)).collect()}
     assert all(got[i]["lang_pred"] == lang for i, _, lang, *_ in corpus() if lang and i % 4 == 2)

@@ -74,33 +74,44 @@ class Weights:
         return self.rarity[tokens] * times * (k1 + 1) / (times + k1 * (1 - b + b * lengths / self.mean))
 
 
+def distinct_tokens(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tokens of documents that follow each other in ``ids``: document, token and
+    how often it occurs there, by document, then token. No document is empty."""
+    n, bits = len(starts) - 1, 8 * ids.itemsize
+    wide = np.uint32 if bits == 16 and n <= 1 << 16 else np.uint64
+    keys = np.repeat(np.arange(n, dtype=wide) << wide(bits), np.diff(starts)) | ids
+    keys.sort()
+    new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    keys, times = keys[new], np.diff(np.append(new, len(keys)))
+    return (keys >> wide(bits)).astype(np.int64), keys.astype(ids.dtype), times
+
+
 class Index:
-    """The inverted index of a shard, and which of its documents are still unused."""
-
-    def __init__(self, docs: list[np.ndarray], weights: Weights):
-        lengths = np.fromiter(map(len, docs), np.int64, len(docs))
-        keys = np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), lengths)
-        keys, times = np.unique(keys, return_counts=True)
-        tokens, self.docs = np.divmod(keys, len(docs))
-        _, term, spread = np.unique(tokens, return_inverse=True, return_counts=True)
-        self.ends = np.cumsum(spread)
-        self.starts = self.ends - spread
-        self.weights = weights.of(tokens, times, lengths[self.docs])
-        # The terms that tell most about each document, by weight; those that no other document
-        # of the shard has would find nothing.
-        shared = np.flatnonzero(spread[term] > 1)
-        order = shared[np.lexsort((-self.weights[shared], self.docs[shared]))]
-        self.terms, self.of = term[order], np.searchsorted(self.docs[order], np.arange(len(docs) + 1))
-        self.unused = np.ones(len(docs), bool)
+    """The inverted index of a shard, whose documents follow each other in ``ids``, and which
+    of them are still unused."""
+
+    def __init__(self, ids: np.ndarray, starts: np.ndarray, weights: Weights):
+        docs, self.terms, times = distinct_tokens(ids, starts)
+        self.term_weights = weights.of(self.terms, times, np.diff(starts)[docs])
+        self.of = np.searchsorted(docs, np.arange(len(starts)))
+        order = np.argsort(self.terms, kind="stable")
+        self.docs, self.weights = docs[order], self.term_weights[order]
+        self.ends = np.cumsum(np.bincount(self.terms))
+        self.unused = np.ones(len(starts) - 1, bool)
         self.next = 0
         self.params = weights.params
 
     def neighbours(self, seed: int) -> np.ndarray:
         """Unused documents that share telling terms with ``seed``, best first."""
-        terms = self.terms[self.of[seed] : min(self.of[seed + 1], self.of[seed] + self.params.query_terms)]
-        if not len(terms):
-            return terms
-        at = np.concatenate([np.arange(self.starts[t], self.ends[t]) for t in terms])
+        own = slice(self.of[seed], self.of[seed + 1])
+        terms, weights = self.terms[own].astype(np.int64), self.term_weights[own]
+        starts, ends = np.where(terms > 0, self.ends[terms - 1], 0), self.ends[terms]
+        # Terms that no other document of the shard has would find nothing.
+        told = np.flatnonzero((ends - starts > 1) & (weights > 0))
+        told = told[np.argsort(-weights[told], kind="stable")[: self.params.query_terms]]
+        if not len(told):
+            return told
+        at = np.concatenate([np.arange(starts[t], ends[t]) for t in told])
         scores = np.bincount(self.docs[at], self.weights[at], len(self.unused)) * self.unused
         most = min(self.params.neighbours, len(scores))
         best = np.argpartition(-scores, most - 1)[:most]
@@ -113,12 +124,12 @@ class Index:
         return self.next if self.next < len(self.unused) else None
 
 
-def reading_order(docs: list[np.ndarray], filled: int, weights: Weights) -> Iterator[int]:
+def reading_order(ids: np.ndarray, starts: np.ndarray, filled: int, weights: Weights) -> Iterator[int]:
     """The shard's documents in the order in which they fill windows, the first of which
     holds ``filled`` tokens already."""
-    index, window = Index(docs, weights), weights.params.window
+    index, window = Index(ids, starts, weights), weights.params.window
     seed, ranked = None, iter(())
-    for _ in docs:
+    for _ in range(len(starts) - 1):
         chosen = next(ranked, None)
         if chosen is None and seed is not None:
             ranked = iter(index.neighbours(seed))
@@ -127,7 +138,7 @@ def reading_order(docs: list[np.ndarray], filled: int, weights: Weights) -> Iter
             chosen = index.any_unused()
         index.unused[chosen] = False
         yield int(chosen)
-        filled += len(docs[chosen])
+        filled += int(starts[chosen + 1] - starts[chosen])
         if seed is None or filled >= window:
             seed, ranked = chosen, iter(())
             filled %= window
@@ -138,7 +149,7 @@ def _encoder(definition: str, tokens: int, kind: np.dtype, params: PackParams):
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokens(definition)
-        end = np.array([params.end_id], kind)
+        end = np.array([params.end_id], np.uint32)
         seen, row = np.zeros(tokens + 2, np.int64), None
         for batch in batches:
             at = 0
@@ -146,14 +157,17 @@ def _encoder(definition: str, tokens: int, kind: np.dtype, params: PackParams):
                 row = batch.column(2)[0].as_py() << 33
             for first, last, _, _ in text_slices(batch.column(1), ENCODED_BYTES):
                 n = last - first
-                docs = [np.append(ids.astype(kind), end) for ids in encoder.encode(batch.column(1).slice(at, n))]
-                for ids in docs:
-                    seen[np.unique(ids)] += 1
-                seen[-2:] += n, sum(map(len, docs))
+                docs = encoder.encode(batch.column(1).slice(at, n))
+                ids = np.concatenate([part for doc in docs for part in (doc, end)]).astype(kind)
+                starts = np.cumsum([0, *(len(doc) + 1 for doc in docs)])
+                seen[:-2] += np.bincount(distinct_tokens(ids, starts)[1], minlength=tokens)
+                seen[-2:] += n, len(ids)
+                offsets = (starts * kind.itemsize).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(at, n), pa.array(np.arange(row, row + n)),
-                        pa.array([ids.tobytes() for ids in docs], pa.binary()), pa.nulls(n, pa.list_(pa.int64())),
+                        pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(ids)]),
+                        pa.nulls(n, pa.list_(pa.int64())),
                     ],
                     ["doc_id", "row", "ids", "seen"],
                 )
@@ -169,11 +183,12 @@ def _encoder(definition: str, tokens: int, kind: np.dtype, params: PackParams):
     return encode
 
 
-def _documents(column: pa.Array, kind: np.dtype, size: int) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """A column of token ids in runs of rows of about ``size`` tokens, with their first row."""
+def _documents(column: pa.Array, kind: np.dtype, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A column of token ids in runs of rows of about ``size`` tokens: the first row of each,
+    all its tokens, and where each row starts and the last one ends."""
     at = 0
     for first, last, data, starts in text_slices(column, size * kind.itemsize):
-        yield at, [data[a:b].view(kind) for a, b in zip(starts[:-1], starts[1:])]
+        yield at, data.view(kind), starts // kind.itemsize
         at += last - first
 
 
@@ -182,16 +197,18 @@ def _telling(weights: Weights, kind: np.dtype):
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            most = np.full((len(batch), 2), -1, np.int32)
-            for at, docs in _documents(batch.column(2), kind, weights.params.shard_tokens):
-                for i, ids in enumerate(docs, at):
-                    terms, times = np.unique(ids, return_counts=True)
-                    weight = weights.of(terms, times, len(ids))
-                    best = np.argsort(-weight, kind="stable")[:2]
-                    most[i, : len(best)] = np.where(weight[best] > 0, terms[best].astype(np.int32), -1)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(most[:, 0]), pa.array(most[:, 1])], ["doc_id", "row", "ids", "first", "second"]
-            )
+            most = np.full((2, len(batch)), -1, np.int32)
+            for at, ids, starts in _documents(batch.column(2), kind, weights.params.shard_tokens):
+                docs, terms, times = distinct_tokens(ids, starts)
+                weight = weights.of(terms, times, np.diff(starts)[docs])
+                begin = np.searchsorted(docs, np.arange(len(starts) - 1))
+                for row in most:
+                    best = np.maximum.reduceat(weight, begin)
+                    equal = np.flatnonzero(weight == best[docs])
+                    chosen = equal[np.searchsorted(docs[equal], np.arange(len(begin)))]
+                    row[at : at + len(begin)] = np.where(best > 0, terms[chosen].astype(np.int32), -1)
+                    weight[chosen] = -1
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, most)], ["doc_id", "row", "ids", "first", "second"])
 
     return tell
 
@@ -204,20 +221,20 @@ def _packer(weights: Weights, kind: np.dtype):
         for batch in batches:
             if sequence is None and len(batch):
                 sequence = batch.column(2)[0].as_py() << 32
-            for at, docs in _documents(batch.column(1), kind, weights.params.shard_tokens):
+            for at, ids, starts in _documents(batch.column(1), kind, weights.params.shard_tokens):
                 rows = []
-                for i in reading_order(docs, filled, weights):
-                    start, ids = 0, docs[i]
-                    while start < len(ids):
-                        length = min(len(ids) - start, window - filled)
-                        rows.append((i, start, length, ids[start : start + length].astype("<u4").tobytes(), len(ids), sequence, filled))
+                for i in reading_order(ids, starts, filled, weights):
+                    start, own = 0, ids[starts[i] : starts[i + 1]].astype("<u4")
+                    while start < len(own):
+                        length = min(len(own) - start, window - filled)
+                        rows.append((i, start, length, own[start : start + length].tobytes(), len(own), sequence, filled))
                         start, filled = start + length, filled + length
                         if filled == window:
                             sequence, filled = sequence + 1, 0
                 which, *values = zip(*rows)
                 types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(docs)).take(pa.array(which)), *map(pa.array, values, types)],
+                    [batch.column(0).slice(at, len(starts) - 1).take(pa.array(which)), *map(pa.array, values, types)],
                     ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
                 )
 

@@ -261,9 +261,8 @@ def packed(docs: DataFrame, tokenizer: str, params: PackParams = PackParams()) -
         seen[pos] = count
     weights = Weights(seen, params)
 
-    told = stored(
-        encoded.where("ids is not null").select("doc_id", "row", "ids")
-        .mapInArrow(_telling(weights, kind), "doc_id long, row long, ids binary, first int, second int")
+    told = encoded.where("ids is not null").select("doc_id", "row", "ids").mapInArrow(
+        _telling(weights, kind), "doc_id long, row long, ids binary, first int, second int"
     )
     order = ["first", "second", "row"]
     related = told.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import functools
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
@@ -35,6 +35,8 @@ from contrail.operators.gold import (
     route_hour_facts,
 )
 from contrail.plans.publish import publish
+from contrail.plans.retraction import retract
+from contrail.plans.schedule import scheduled_runs as run_schedule
 from contrail.plans.stages import FlightJob
 from contrail.sources.csv_landing import landed_headers, read_landed_csv
 from contrail.sources.feed import bronze_projection, feed_lines, logical_run_time, manifest
@@ -285,6 +287,36 @@ def feed_line_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return restatements.feed_line_outcomes(lay.bronze, lay.files, PARAMS)
 
 
+@job
+def watermark_losses(spark: SparkSession, folder: str, max_days: int = 30) -> DataFrame:
+    """What an incremental load would lose that ignores late lines, per watermark in days."""
+    lay = layers(spark, folder)
+    return restatements.watermark_losses(lay.bronze, lay.files, max_days, PARAMS)
+
+
+@job
+def file_retraction(spark: SparkSession, folder: str, withdrawn: Sequence[str] | None = None) -> DataFrame:
+    """Builds the layers, takes the files named ``withdrawn`` back out of them, by default those
+    of the backup feed, and lists the flights that this changes."""
+    lines, files, now = _feed(spark, folder)
+    job = _job(spark, "retraction")
+    job.run_ungated(lines, files, now)
+    if withdrawn is None:
+        named = files.filter("feed = 'ops-backup'").select("file_name")
+    else:
+        named = spark.createDataFrame([(name,) for name in withdrawn], "file_name string")
+    return retract(job, named, now)
+
+
+@job
+def scheduled_runs(
+    spark: SparkSession, folder: str, tables: PathTables | CatalogTables | None = None
+) -> DataFrame:
+    """The gated job at every full hour by which files have landed, over one set of tables."""
+    lines, files, _ = _feed(spark, folder)
+    return run_schedule(_job(spark, "schedule", tables), lines, files)
+
+
 @job
 def route_delay_percentiles(
     spark: SparkSession,

@@ -602,3 +602,40 @@ UNREAD_FORMATS_SQL = _with(
 FROM ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value, flight_id, source_file FROM bronze WHERE {c} IS NOT NULL AND {read} IS NULL" for c, read in _READ.items())})
 JOIN feed_files ON source_file = file_name GROUP BY ALL"""
 )
+
+_BEST = """row_number() OVER (PARTITION BY {} ORDER BY actual_dep_ts DESC NULLS LAST, delay_min DESC NULLS LAST,
+    pax_count DESC NULLS LAST, source_file, raw_origin NULLS LAST, raw_dest NULLS LAST, raw_status NULLS LAST,
+    raw_scheduled_dep NULLS LAST) AS place"""
+_IN_SILVER = "coalesce(flight_id, '') <> '' AND coalesce(origin, '') <> '' AND coalesce(dest, '') <> ''"
+_SAYS = f"struct_pack({', '.join(_SAID)})"
+
+WATERMARK_LOSSES_SQL = _with(
+    f""", days AS (SELECT unnest(range(31)) AS d),
+lines AS (SELECT c.*, epoch_us(delivered_at) - epoch_us(scheduled_dep_ts) AS late_by FROM cleaned c JOIN feed_files ON source_file = file_name),
+reduced AS (SELECT d, flight_id, {_SAYS} AS said FROM (
+  SELECT *, {_BEST.format('d, flight_id')} FROM lines, days WHERE late_by IS NULL OR late_by <= d * 86400000000)
+  WHERE place = 1 AND {_IN_SILVER}),
+whole AS (SELECT d, flight_id, {_SAYS} AS said FROM silver, days),
+lost AS (SELECT d, r.said AS now, w.said AS kept FROM reduced r FULL JOIN whole w USING (d, flight_id) WHERE r.said IS DISTINCT FROM w.said),
+route_days AS (SELECT d, count(*) AS n FROM (
+  SELECT DISTINCT d, CAST(v.scheduled_dep_ts AS DATE), v.origin, v.dest
+  FROM (SELECT d, now AS v FROM lost UNION ALL SELECT d, kept FROM lost) WHERE v IS NOT NULL) GROUP BY d)
+SELECT CAST(d AS INTEGER) AS watermark_days, (SELECT count(*) FROM lines WHERE late_by > d * 86400000000) AS ignored_lines,
+       count(*) FILTER (WHERE now IS NULL AND kept IS NOT NULL) AS missing_flights,
+       count(*) FILTER (WHERE now IS NOT NULL AND kept IS NULL) AS extra_flights,
+       count(*) FILTER (WHERE now IS NOT NULL AND kept IS NOT NULL) AS outdated_flights,
+       coalesce(any_value(n), 0) AS affected_route_days
+FROM days LEFT JOIN lost USING (d) LEFT JOIN route_days USING (d) GROUP BY d"""
+)
+
+FILE_RETRACTION_SQL = _with(
+    f""", remaining AS (SELECT *, {_BEST.format('flight_id')} FROM cleaned
+  WHERE source_file NOT IN (SELECT file_name FROM feed_files WHERE feed = 'ops-backup')),
+after AS (SELECT * FROM remaining WHERE place = 1 AND {_IN_SILVER})
+SELECT flight_id, CASE WHEN a.flight_id IS NULL THEN 'removed' WHEN b.flight_id IS NULL THEN 'restored' ELSE 'replaced' END AS change,
+       CASE WHEN a.flight_id IS NULL OR b.flight_id IS NULL THEN [] ELSE [c FOR c IN
+         [{", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in (*_SAID, "source_file"))}] IF c IS NOT NULL] END AS changed_columns,
+       b.source_file AS source_file_before, a.source_file AS source_file_after
+FROM silver b FULL JOIN after a USING (flight_id)
+WHERE a.flight_id IS NULL OR b.flight_id IS NULL OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in (*_SAID, "source_file"))}"""
+)

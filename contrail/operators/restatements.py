@@ -1,4 +1,5 @@
-"""What late files and corrections change: published figures, and the fate of each line."""
+"""What late files and corrections change: published figures, the fate of each line, and what
+a load that ignores late lines would lose."""
 
 from __future__ import annotations
 
@@ -88,3 +89,53 @@ def feed_line_outcomes(bronze: DataFrame, files: DataFrame, params: FlightParams
         "file_name", "delivered_at", "lines", "silver_lines", repeated.alias("repeated_lines"),
         (F.col("lines") - F.col("unidentified_lines") - F.col("same")).alias("outdated_lines"), "rejected_lines", "unidentified_lines",
     )
+
+
+def watermark_losses(
+    bronze: DataFrame, files: DataFrame, max_days: int = 30, params: FlightParams = FlightParams()
+) -> DataFrame:
+    """Per watermark of 0 to ``max_days`` days, what an incremental load loses that ignores lines
+    delivered more than that after their scheduled departure.
+
+    A line counts from some watermark on. Of each flight only the best line per such watermark
+    matters, and the reduced result changes only where one beats all with a shorter watermark.
+    So every flight is compared with its full result once per change, not once per watermark."""
+    days = F.ceil((F.unix_micros("delivered_at") - F.unix_micros("scheduled_dep_ts")) / F.lit(86_400_000_000))
+    counts_from = F.least(F.greatest(F.coalesce(days, F.lit(0)), F.lit(0)), F.lit(max_days + 1)).cast("int")
+    delivered = files.select("file_name", F.col("delivered_at").cast("timestamp").alias("delivered_at"))
+    lines = clean_departures(bronze, params).join(delivered, F.col("source_file") == F.col("file_name")).withColumn("first", counts_from)
+    ignored = lines.filter("first > 0").groupBy((F.col("first") - 1).alias("last")).agg(F.count("*").alias("ignored_lines"))
+
+    flight = Window.partitionBy("flight_id")
+    by_quality, by_watermark = flight.orderBy(*version_order()), flight.orderBy("first")
+    result = F.when(has_keys(), F.struct(*COMPARED))
+    leading = (
+        dedup_latest(lines.filter(~blank("flight_id")), ["flight_id", "first"], version_order())
+        .select("flight_id", "first", result.alias("now"), F.row_number().over(by_quality).alias("rank"), F.first(result).over(by_quality).alias("full"))
+        .withColumn("best", F.min("rank").over(by_watermark)).filter("rank = best")
+        .withColumns({"last": F.lead("first", 1, max_days + 1).over(by_watermark) - 1, "earlier": F.lag("first").over(by_watermark)})
+    )
+    # Before its first line counts, a flight has no result.
+    before = F.when(F.col("earlier").isNull(), F.struct(F.lit(0).alias("first"), (F.col("first") - 1).alias("last"), F.lit(None).cast(leading.schema["now"].dataType).alias("now")))
+    spans = leading.select("full", F.explode(F.array_compact(F.array(F.struct("first", "last", "now"), before))).alias("span")).select("full", "span.*")
+    lost = spans.filter("first <= last").filter(~F.col("now").eqNullSafe(F.col("full")))
+    kinds = lost.groupBy("first", "last").agg(
+        F.count_if(F.col("now").isNull()).alias("missing_flights"), F.count_if(F.col("full").isNull()).alias("extra_flights"),
+        F.count_if(F.col("now").isNotNull() & F.col("full").isNotNull()).alias("outdated_flights"),
+    )
+    route_day = lost.select("first", "last", F.explode(F.array_compact(F.array("now", "full"))).alias("of")).select(
+        "first", "last", F.to_date("of.scheduled_dep_ts").alias("flight_date"), "of.origin", "of.dest"
+    )
+    watermark = F.explode(F.sequence("first", "last")).alias("watermark_days")
+    affected = (
+        route_day.distinct().select(watermark, *DAILY_KEYS).distinct()
+        .groupBy("watermark_days").agg(F.count("*").alias("affected_route_days"))
+    )
+    stacked = (
+        ignored.withColumn("first", F.lit(0)).unionByName(kinds, allowMissingColumns=True)
+        .select(watermark, "ignored_lines", "missing_flights", "extra_flights", "outdated_flights")
+        .unionByName(affected, allowMissingColumns=True)
+        .unionByName(bronze.sparkSession.range(max_days + 1).select(F.col("id").cast("int").alias("watermark_days")), allowMissingColumns=True)
+    )
+    names = ("ignored_lines", "missing_flights", "extra_flights", "outdated_flights", "affected_route_days")
+    return stacked.groupBy("watermark_days").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names])

@@ -22,7 +22,8 @@ CASES = {
         "kpi_cards", "route_measures_unweighted", "on_time_trend_unweighted",
         "throughput_by_hour", "top_routes_weighted", "top_routes_unweighted", "top_anomalies",
         "calendar_join", "delay_bucket_mix", "feed_delivery_lag", "gold_restatements",
-        "feed_line_outcomes", "measure_cube", "airport_incidents", "unread_formats",
+        "feed_line_outcomes", "measure_cube", "airport_incidents", "unread_formats", "watermark_losses",
+        "file_retraction",
     ]
 }
 

@@ -1,8 +1,9 @@
-"""The work of a task stays bounded as the feed grows."""
+"""Work per task and rows moved stay bounded as the feed grows."""
 
 from pyspark.sql import functions as F
 
 from contrail.operators import cleaning
+from contrail.sources.feed import feed_lines
 from tests.compare import normalized
 from tests.rows import EDGE_ROWS, bronze_frame
 
@@ -17,3 +18,18 @@ def test_versions_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
     assert normalized(winners.collect()) == want
     tasks = winners.select(F.spark_partition_id()).rdd.getNumPartitions()
     assert tasks >= len(EDGE_ROWS + blank)
+
+
+def test_lines_are_not_shuffled_to_find_those_of_delivered_files(spark, capsys):
+    lines = bronze_frame(spark, EDGE_ROWS)
+    files = lines.select(F.col("source_file").alias("file_name")).distinct()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = feed_lines(lines, files)
+        assert found.count() == len(EDGE_ROWS)
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

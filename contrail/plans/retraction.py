@@ -52,18 +52,20 @@ def retract(job: FlightJob, withdrawn: DataFrame, now: datetime) -> DataFrame:
     Silver rows stay. Both Gold tables are counted and scored anew from Silver, and checked."""
     spark, names = job.spark, job.names
     bronze, silver = job.tables.read(spark, names.bronze), job.tables.read(spark, names.silver)
-    files = withdrawn.select(F.col("file_name").alias("withdrawn")).distinct()
+    # Few names against all lines and flights, which then stay where they are.
+    files = F.broadcast(withdrawn.select(F.col("file_name").alias("withdrawn")).distinct())
     named = F.col("source_file") == F.col("withdrawn")
 
+    taken = bronze.join(files, named, "left_semi")
     unaffected = silver.join(files, named, "left_anti").select("flight_id")
     touched = (
-        bronze.join(files, named, "left_semi").select(strip_spaces("flight_id").alias("flight_id"))
+        taken.select(strip_spaces("flight_id").alias("flight_id"))
         .filter(~blank("flight_id")).distinct()
         .join(unaffected, "flight_id", "left_anti").withColumnRenamed("flight_id", "touched")
     )
     remaining = bronze.join(files, named, "left_anti")
     versions = remaining.join(touched, strip_spaces("flight_id") == F.col("touched"), "left_semi")
-    job.tables.overwrite(silver_flights(versions, now, job.params), f"{names.silver}_restored")
+    job.tables.overwrite(silver_flights(versions, now, job.params, taken.count()), f"{names.silver}_restored")
     restored = job.tables.read(spark, f"{names.silver}_restored")
 
     job.tables.overwrite(flight_changes(silver.join(files, named, "left_semi"), restored), CHANGES)

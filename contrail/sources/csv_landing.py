@@ -69,7 +69,7 @@ def read_landed_csv(
         place = F.array_position("header", name).cast("int") - 1
         return F.nullif(F.get("fields", place), F.lit("")).alias(name)
 
-    return fields.join(headers, F.col("source_file") == F.col("file_name")).select(*map(named, columns), "source_file")
+    return fields.join(F.broadcast(headers), F.col("source_file") == F.col("file_name")).select(*map(named, columns), "source_file")
 
 
 def _reader(spark: SparkSession):

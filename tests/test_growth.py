@@ -33,3 +33,17 @@ def test_lines_are_not_shuffled_to_find_those_of_delivered_files(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_versions_are_not_sorted_before_they_are_dealt_out(spark, monkeypatch, capsys):
+    """However many shuffle partitions there are, no task sorts a whole input split."""
+    monkeypatch.setattr(cleaning, "VERSIONS_PER_TASK", 1)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 100)
+    try:
+        cleaning.flight_winners(cleaning.clean_departures(bronze_frame(spark, EDGE_ROWS))).explain()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    plan = capsys.readouterr().out
+    named = plan[: plan.rindex("Window [")]
+    assert "Sort" in named and "Sort" not in named[named.rindex("Exchange"):]

@@ -20,6 +20,18 @@ def test_versions_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
     assert tasks >= len(EDGE_ROWS + blank)
 
 
+def test_lines_are_read_once_where_few_lack_an_id(spark, monkeypatch, capsys):
+    """Two of the made-up lines have no id."""
+    cleaned = cleaning.clean_departures(bronze_frame(spark, EDGE_ROWS))
+    want = normalized(cleaning.dedup_latest(cleaned, ["flight_id"], cleaning.version_order()).collect())
+    monkeypatch.setattr(cleaning, "VERSIONS_PER_TASK", 5)
+    winners = cleaning.flight_winners(cleaned)
+    assert normalized(winners.collect()) == want
+    winners.explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_NUM" in plan and "Union" not in plan
+
+
 def test_lines_are_not_shuffled_to_find_those_of_delivered_files(spark, capsys):
     lines = bronze_frame(spark, EDGE_ROWS)
     files = lines.select(F.col("source_file").alias("file_name")).distinct()

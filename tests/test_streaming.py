@@ -212,3 +212,17 @@ def test_no_files_give_empty_tables(spark, scratch):
     bronze, silver, daily, hourly = full_rebuild(spark)
     for got, like in ((job.bronze(), bronze), (job.silver(), silver), (job.daily(), daily), (job.hourly(), hourly)):
         assert got.count() == 0 and got.dtypes == like.dtypes
+
+
+def test_a_batch_searches_the_winners_log_once(spark, scratch, capsys):
+    job = IncrementalFlights(spark, f"{scratch}/searched", TableLineSource(lines_frame(spark)))
+    files = manifest(spark.createDataFrame(
+        manifest_rows(), "file_name string, delivered_at timestamp, header array<string>, feed string"))
+    job.process_batch(files.filter("file_name = 'f1.csv'"), 0)
+    now = dt.datetime(2024, 3, 5)
+    won, lost, earlier = job._merge(job._land(files.filter("file_name = 'f2.csv'"), now, 1), now, 1)
+    assert {r["flight_id"] for r in won.collect()} == {"A", "B", "C"}
+    assert {r["flight_id"] for r in lost.collect()} == {"A", "B"}
+    lost.explain()
+    earlier.unpersist()
+    assert "InMemoryTableScan" in capsys.readouterr().out

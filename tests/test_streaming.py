@@ -226,3 +226,23 @@ def test_a_batch_searches_the_winners_log_once(spark, scratch, capsys):
     lost.explain()
     earlier.unpersist()
     assert "InMemoryTableScan" in capsys.readouterr().out
+
+
+def test_a_moved_flight_is_taken_off_its_groups(spark, scratch):
+    """Made-up lines: A leaves B, whose passengers are unknown. B is not stored again."""
+    root = f"{scratch}/moved"
+    lines = [("A", "AMS", "CDG", t(7), t(7), "5", "ON_TIME", "10", "m1.csv"),
+             ("B", "AMS", "CDG", t(7), t(7), "7", "ON_TIME", None, "m1.csv"),
+             ("A", "AMS", "MAD", t(7), t(7, "09"), "60", "DELAYED", "10", "m2.csv")]
+    files = [(f"m{i}.csv", dt.datetime(2024, 3, 7 + i), HEADER, "manual") for i in (1, 2)]
+    drop(spark, f"{root}/drop", files, 0)
+    job = IncrementalFlights(spark, root, TableLineSource(spark.createDataFrame(lines, LINE_SCHEMA)))
+    job.start(manifest_stream(spark, f"{root}/drop/*", 1)).awaitTermination()
+    daily = {r["dest"]: (r["scheduled_flights"], r["passenger_count"], r["avg_delay_min"]) for r in job.daily().collect()}
+    assert daily == {"CDG": (1, None, 7.0), "MAD": (1, 10, 60.0)}
+    hourly = {r["dest"]: (r["scheduled_flights"], r["passenger_throughput"]) for r in job.hourly().collect()}
+    assert hourly == {"CDG": (1, None), "MAD": (1, 10)}
+    stored = [os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names
+              if name.endswith(".parquet") and "/bronze/" not in folder and "/replaced/" not in folder]
+    flights = [spark.read.parquet(path) for path in stored]
+    assert sum(rows.count() for rows in flights if "flight_id" in rows.columns) == len(lines)
